@@ -1,0 +1,35 @@
+"""Sort keys that make ties repeatable.
+
+Reports break ties by the smaller key string, compared by code point (Spark
+compares UTF-8 bytes, which orders the same way), with null last.  ``min``
+over a struct compares field by field, so these keys let a plain grouped
+``min`` pick a winner with partial aggregation before the shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def null_last_key(c) -> list[Column]:
+    """Two struct fields that sort ``c`` ascending with null last."""
+    col = _col(c)
+    return [col.isNull(), col]
+
+
+def best_by_greatest(value, tie_key, payload: dict[str, Column]) -> Column:
+    """Struct whose ``min`` is the row with the greatest ``value``.
+
+    Equal values go to the smaller ``tie_key`` (null last).  ``payload``
+    fields ride along so the winner's columns can be read back.
+    """
+    fields = [(-_col(value)).alias("_neg_value")]
+    nk = null_last_key(tie_key)
+    fields += [nk[0].alias("_tie_null"), nk[1].alias("_tie")]
+    fields += [col.alias(name) for name, col in payload.items()]
+    return F.struct(*fields)
