@@ -9,6 +9,7 @@ from tillstream.functions.time import epoch_hour
 from tillstream.sources import tables
 from tillstream.sources.tables import TRANSACTION_FIELDS
 
+
 def distinct_items_per_department_hour(tx: DataFrame) -> DataFrame:
     """Number of distinct non-null upc strings per (department, epoch_hour).
 
