@@ -12,10 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstream.functions import messages as msg
 from tillstream.functions.time import epoch_hour, long_div
-from tillstream.sources.tables import TRANSACTION_FIELDS
+
+from tillstream.sources.tables import TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
 MESSAGE_KEY = ["partition", "offset"]
 LINE_KEY = ["path", "line_no"]
@@ -81,6 +83,17 @@ def landing_rows(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
                           F.when(valid, F.lit("valid")).otherwise(F.lit("quarantined")).alias("outcome"))
 
 
+def landing_schema(key_fields: Sequence[T.StructField]) -> T.StructType:
+    """Schema of a landing folder: keys, the ten typed fields, record, error, outcome."""
+    return T.StructType([*key_fields, *TRANSACTION_SCHEMA.fields,
+                         T.StructField("record", T.StringType()), T.StructField("error", T.StringType()),
+                         T.StructField("outcome", T.StringType())])
+
+
+FEED_LANDING_SCHEMA = landing_schema([T.StructField("partition", T.IntegerType()),
+                                      T.StructField("offset", T.LongType())])
+
+
 def landed_transactions(landing: DataFrame, keys: Sequence[str]) -> DataFrame:
     return landing.where(F.col("outcome") == "valid").select(*keys, *TRANSACTION_FIELDS)
 

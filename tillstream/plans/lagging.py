@@ -42,6 +42,18 @@ def lagging_departments_json(report: DataFrame) -> DataFrame:
                                    {"ignoreNullFields": "false"}).alias("value"))
 
 
+def read_lagging_departments_json(values: DataFrame) -> DataFrame:
+    """Parse published lines back into (department, ranks)."""
+    parsed = F.from_json("value", "department string, ranks array<struct<hour:string,rank:int>>")
+
+    def hour(x):
+        return F.regexp_extract(x["hour"], r"^(-?[0-9]+) hours$", 1).cast("bigint")
+
+    return values.select(parsed.alias("_r")).select(
+        F.col("_r.department").alias("department"),
+        F.transform("_r.ranks", lambda x: F.struct(hour(x).alias("epoch_hour"), x["rank"].alias("rank"))).alias("ranks"))
+
+
 def lagging_departments_history(tx: DataFrame, hours: int = RETAINED_HOURS) -> DataFrame:
     """The report as it stood at the end of every hour with sales.
 

@@ -41,6 +41,15 @@ def register_status_json(report: DataFrame) -> DataFrame:
                                    {"ignoreNullFields": "false"}).alias("value"))
 
 
+def read_register_status_json(values: DataFrame) -> DataFrame:
+    """Parse published lines back into (store_number, register, state)."""
+    parsed = F.from_json("value", "store string, register string, state array<struct<time:bigint,active:boolean>>")
+    return values.select(parsed.alias("_r")).select(
+        F.col("_r.store").alias("store_number"), F.col("_r.register").alias("register"),
+        F.transform("_r.state", lambda x: F.struct(F.timestamp_millis(x["time"]).alias("time"),
+                                                   x["active"].alias("active"))).alias("state"))
+
+
 def register_idle_summary(tx: DataFrame) -> DataFrame:
     """Per register: number, total and longest idle gap, first and last scan."""
     s = _scans_with_prev(tx)

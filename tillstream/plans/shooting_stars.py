@@ -32,6 +32,15 @@ def shooting_stars_json(report: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false"}).alias("value"))
 
 
+def read_shooting_stars_json(values: DataFrame) -> DataFrame:
+    """Parse published lines back into report rows."""
+    parsed = F.from_json("value", "store string, department string, upc string, hour string, pctIncrease double")
+    return values.select(parsed.alias("_r")).select(
+        F.col("_r.store").alias("store_number"), F.col("_r.department").alias("department"),
+        F.regexp_extract("_r.hour", r"^(-?[0-9]+) hours$", 1).cast("bigint").alias("epoch_hour"),
+        F.col("_r.upc").alias("upc"), F.col("_r.pctIncrease").alias("share_change"))
+
+
 def shooting_stars_history(tx: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
     """The report as it stood at the end of every hour with sales.
 
