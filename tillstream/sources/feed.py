@@ -35,9 +35,12 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def read_landed_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed topic files in ``folder`` (matching ``file_glob``) as a stream of messages."""
+                     max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """Landed topic files in ``folder`` (matching ``file_glob``, in subfolders too
+    when ``recursive``) as a stream of messages."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
