@@ -92,3 +92,16 @@ def test_history_matches_report_recomputed_at_every_hour(spark):
         for r in ss.shooting_stars(upto).collect():
             expected[(h, r.store_number, r.department, r.epoch_hour)] = (r.upc, round(r.share_change, 12))
     assert got == expected
+
+
+def test_nested_history_round_trips_through_saved_state_queries(spark, data_root):
+    from tillstream.sources import tables
+    tx = tables.transactions(spark, f"{data_root}/sf0.001")
+    item_hours = items.item_hourly_sales(tx)
+    nested = items.nested_item_history(item_hours)
+    assert sorted(map(tuple, items.item_state_hourly_sales(nested).collect()), key=str) == \
+        sorted(map(tuple, item_hours.where(F.col("amount").isNotNull()).collect()), key=str)
+    from_state = items.shooting_stars_from_item_hours(items.item_state_hourly_sales(nested))
+    direct = ss.shooting_stars(tx)
+    assert sorted(map(tuple, from_state.select(*ss.REPORT_COLUMNS).collect()), key=str) == \
+        sorted(map(tuple, direct.collect()), key=str)

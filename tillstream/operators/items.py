@@ -45,6 +45,20 @@ def flatten_item_state(state: DataFrame) -> DataFrame:
                 .select(*ITEM, F.col("epoch_hour").cast("bigint").alias("epoch_hour"), "amount")
 
 
+def nested_item_history(item_hours: DataFrame) -> DataFrame:
+    """Item-hour sums in the saved nested layout: (store_number, department, sales).
+
+    ``sales`` is a list of (upc, hours) with hours sorted.  A (store,
+    department) pair may span several rows in this layout, so each row holds
+    one item; a row is then bounded by the item's hours with sales, however
+    many items a hot store or department has.
+    """
+    per_item = item_hours.groupBy(*ITEM).agg(
+        F.sort_array(F.collect_list(F.struct("epoch_hour", "amount"))).alias("hours"))
+    return per_item.select("store_number", "department",
+                           F.array(F.struct("upc", "hours")).alias("sales"))
+
+
 def item_state_hourly_sales(state: DataFrame) -> DataFrame:
     """Exact sum per item and hour over every entry of the saved histories;
     entries without an hour or an amount are ignored."""

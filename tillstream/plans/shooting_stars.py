@@ -105,6 +105,11 @@ def run_item_history_flatten(spark: SparkSession, warehouse: str) -> DataFrame:
     return items.flatten_item_state(tables.item_state(spark, warehouse))
 
 
+def run_item_sales_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Hourly item sales of the line items, in the saved nested history layout."""
+    return items.nested_item_history(items.item_hourly_sales(tables.transactions(spark, warehouse)))
+
+
 def run_item_state_gap_fill(spark: SparkSession, warehouse: str) -> DataFrame:
     """Twelve hourly amounts per item from the saved histories."""
     sums = items.item_state_hourly_sales(tables.item_state(spark, warehouse))
