@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.ordering import best_by_greatest
 from tillstream.functions.time import epoch_hour
 
 ITEM = ["store_number", "department", "upc"]
@@ -69,16 +68,22 @@ def item_state_hourly_sales(state: DataFrame) -> DataFrame:
 
 def last_hours(item_hours: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
     """One row per item: its latest hour ``last_hour`` and ``amounts``, the
-    amounts of hours last_hour-hours+1 .. last_hour in order, 0 where it had none."""
+    amounts of hours last_hour-hours+1 .. last_hour in order, 0 where it had none.
+
+    The window max is partitioned by item, so the aggregate after it needs no
+    further shuffle.  Each of the ``hours`` conditional sums sees at most one
+    row (item-hours are unique), which keeps them exact in the input's type;
+    they are fixed-width hash-aggregate buffers, not collected lists.
+    """
     w = Window.partitionBy(*ITEM)
     recent = (item_hours.withColumn("last_hour", F.max("epoch_hour").over(w))
                         .where(F.col("epoch_hour") > F.col("last_hour") - hours))
-    per_item = recent.groupBy(*ITEM).agg(
-        F.max("last_hour").alias("last_hour"),
-        F.map_from_entries(F.collect_list(F.struct("epoch_hour", "amount"))).alias("_by_hour"))
-    zero = F.lit(0).cast(item_hours.schema["amount"].dataType)
-    amounts = F.transform(F.sequence(F.col("last_hour") - (hours - 1), F.col("last_hour")),
-                          lambda h: F.coalesce(F.try_element_at(F.col("_by_hour"), h), zero))
+    amount_type = item_hours.schema["amount"].dataType
+    slot = F.col("epoch_hour") - (F.col("last_hour") - (hours - 1))
+    sums = [F.sum(F.when(slot == k, F.col("amount"))).alias(f"_a{k}") for k in range(hours)]
+    per_item = recent.groupBy(*ITEM).agg(F.max("last_hour").alias("last_hour"), *sums)
+    zero = F.lit(0).cast(amount_type)
+    amounts = F.array(*[F.coalesce(F.col(f"_a{k}").cast(amount_type), zero) for k in range(hours)])
     return per_item.select(*ITEM, "last_hour", amounts.alias("amounts"))
 
 
@@ -144,12 +149,16 @@ def _explode_tail(per_item: DataFrame, array_col: str, name: str, carry: Sequenc
 def fastest_rising(changes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per (scope..., store_number, department, epoch_hour), the item with the
     greatest non-null change; equal changes go to the smaller upc (null last).
-    Zero and negative winners count."""
-    key = best_by_greatest("share_change", "upc", {"upc": F.col("upc"), "share_change": F.col("share_change")})
+    Zero and negative winners count.
+
+    A ``row_number() == 1`` filter is planned as a window group limit, which
+    keeps only the leading row per group inside each task before the shuffle.
+    """
     groups = [*scope, "store_number", "department", "epoch_hour"]
-    best = (changes.where(F.col("share_change").isNotNull())
-                   .groupBy(*groups).agg(F.min(key).alias("_best")))
-    return best.select(*groups, F.col("_best.upc").alias("upc"), F.col("_best.share_change").alias("share_change"))
+    w = Window.partitionBy(*groups).orderBy(F.col("share_change").desc(), F.col("upc").asc_nulls_last())
+    return (changes.where(F.col("share_change").isNotNull())
+                   .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+                   .select(*groups, "upc", "share_change"))
 
 
 def shooting_stars_from_item_hours(item_hours: DataFrame) -> DataFrame:

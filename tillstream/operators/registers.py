@@ -22,6 +22,11 @@ from tillstream.functions.time import epoch_hour, epoch_millis
 
 REGISTER = ["store_number", "register"]
 IDLE_MS = 600_000
+# Null-free form of the register key: null is a register value of its own, so
+# each key part becomes (text or '', is-null flag).  Windows, aggregates and
+# joins all partition by these columns, so one hash partitioning serves them
+# all and joins need no null-safe rewrite (which would shuffle again).
+KEY = ["_store", "_store_null", "_register", "_register_null"]
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -35,26 +40,35 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def _register_columns() -> list:
+    """store_number and register rebuilt from the null-free key."""
+    return [F.when(~F.col("_store_null"), F.col("_store")).alias("store_number"),
+            F.when(~F.col("_register_null"), F.col("_register")).alias("register")]
+
+
 def scan_counts(tx: DataFrame) -> DataFrame:
     """Distinct scan times per register with how many rows share each time.
 
     Items of one order share its time, so this also shrinks the data several
     times before any shuffle of whole registers.
     """
-    return (tx.select(*REGISTER, "order_time", epoch_millis("order_time").alias("t_ms"),
+    keys = [F.coalesce("store_number", F.lit("")).alias("_store"), F.col("store_number").isNull().alias("_store_null"),
+            F.coalesce("register", F.lit("")).alias("_register"), F.col("register").isNull().alias("_register_null")]
+    return (tx.select(*keys, *REGISTER, "order_time", epoch_millis("order_time").alias("t_ms"),
                       epoch_hour("order_time").alias("bucket"))
-              .groupBy(*REGISTER, "bucket", "t_ms", "order_time").agg(F.count(F.lit(1)).alias("scans")))
+              .groupBy(*KEY, "bucket", "t_ms", "order_time")
+              .agg(F.count(F.lit(1)).alias("scans"))
+              .select(*KEY, *_register_columns(), "bucket", "t_ms", "order_time", "scans"))
 
 
 def with_previous_scan(scans: DataFrame) -> DataFrame:
     """Add ``prev_ms``: the register's previous distinct scan time, null for its first."""
-    in_bucket = Window.partitionBy(*REGISTER, "bucket").orderBy("t_ms")
+    in_bucket = Window.partitionBy(*KEY, "bucket").orderBy("t_ms")
     local = scans.withColumn("prev_ms", F.lag("t_ms").over(in_bucket))
-    summary = local.groupBy(*REGISTER, "bucket").agg(F.max("t_ms").alias("last_ms"))
-    by_register = Window.partitionBy(*REGISTER).orderBy("bucket")
-    carried = summary.select(*REGISTER, "bucket",
-                             F.lag("last_ms").over(by_register).alias("carried_ms"))
-    joined = _null_safe_join(local, carried, [*REGISTER, "bucket"])
+    summary = local.groupBy(*KEY, "bucket").agg(F.max("t_ms").alias("last_ms"))
+    by_register = Window.partitionBy(*KEY).orderBy("bucket")
+    carried = summary.select(*KEY, "bucket", F.lag("last_ms").over(by_register).alias("carried_ms"))
+    joined = local.join(carried, [*KEY, "bucket"])
     return joined.withColumn("prev_ms", F.coalesce("prev_ms", "carried_ms")).drop("carried_ms")
 
 
@@ -78,18 +92,17 @@ def sessions(scans_with_prev: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
     s = scans_with_prev.withColumn(
         "start_ms", F.when(F.col("prev_ms").isNull() | (F.col("t_ms") - F.col("prev_ms") > idle_ms),
                            F.col("t_ms")))
-    in_bucket = (Window.partitionBy(*REGISTER, "bucket").orderBy("t_ms")
+    in_bucket = (Window.partitionBy(*KEY, "bucket").orderBy("t_ms")
                        .rowsBetween(Window.unboundedPreceding, 0))
     s = s.withColumn("start_ms", F.max("start_ms").over(in_bucket))
-    summary = s.groupBy(*REGISTER, "bucket").agg(F.max("start_ms").alias("bucket_start"))
-    by_register = Window.partitionBy(*REGISTER).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*REGISTER, "bucket", F.max("bucket_start").over(by_register).alias("carried_start"))
-    joined = _null_safe_join(s, carried, [*REGISTER, "bucket"])
-    labelled = joined.withColumn("session_ms", F.coalesce("start_ms", "carried_start"))
-    return (labelled.groupBy(*REGISTER, "session_ms")
+    summary = s.groupBy(*KEY, "bucket").agg(F.max("start_ms").alias("bucket_start"))
+    by_register = Window.partitionBy(*KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*KEY, "bucket", F.max("bucket_start").over(by_register).alias("carried_start"))
+    labelled = s.join(carried, [*KEY, "bucket"]).withColumn("session_ms", F.coalesce("start_ms", "carried_start"))
+    return (labelled.groupBy(*KEY, "session_ms")
                     .agg(F.min("order_time").alias("session_start"), F.max("order_time").alias("session_end"),
                          F.sum("scans").alias("scans"))
-                    .drop("session_ms"))
+                    .select(*_register_columns(), "session_start", "session_end", "scans"))
 
 
 def transitions(gaps: DataFrame) -> DataFrame:
