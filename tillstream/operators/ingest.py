@@ -1,9 +1,9 @@
 """Ingestion operators: distinct messages, validation, landed and quarantined rows.
 
 Validation is narrow (no shuffle).  The one shuffle is the de-duplication of
-topic messages by (partition, offset), planned as an aggregate with
-map-side partial aggregation, so even a message copied many times is reduced
-to one row per map task before it moves.
+topic messages, a hash aggregate with map-side partial aggregation, so even
+a message copied many times is reduced to one row per map task before it
+moves.
 """
 
 from __future__ import annotations
@@ -24,8 +24,14 @@ LINE_KEY = ["path", "line_no"]
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per (partition, offset); rows repeating a message are copies."""
-    return feed.dropDuplicates(MESSAGE_KEY)
+    """One row per (partition, offset, value).
+
+    Rows repeating a message are exact copies (a topic position holds one
+    value), so this is one row per message.  Grouping by the value as well
+    keeps the aggregate a hash aggregate; keeping ``first(value)`` per
+    position instead would force a sort-based aggregate over the whole feed.
+    """
+    return feed.select(*MESSAGE_KEY, "value").distinct()
 
 
 def check(df: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import ingest as ing
 from tillstream.operators.ingest import LINE_KEY, MESSAGE_KEY
-from tillstream.session import new_run_dir
+from tillstream.session import new_run_dir, shared_dir
 from tillstream.sources import tables
 
 
@@ -60,8 +60,7 @@ def drop_file_reconciliation(lines: DataFrame) -> DataFrame:
 
 def ingest_reconciliation(feed: DataFrame) -> DataFrame:
     """Per topic partition: stored rows, distinct messages, valid and rejected, offset span."""
-    per_message = feed.groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("copies"),
-                                                 F.first("value").alias("value"))
+    per_message = feed.groupBy(*MESSAGE_KEY, "value").agg(F.count(F.lit(1)).alias("copies"))
     c = ing.check(per_message, [*MESSAGE_KEY, "copies"], "value")
     valid = F.col("error").isNull()
     return c.groupBy("partition").agg(
@@ -81,8 +80,15 @@ def bad_record_summary(feed: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def late_feed_messages(feed: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
-    """Valid messages that arrive after a later hour was already seen in their partition."""
-    return ing.late_messages(ing.valid_hours(checked_feed(feed), MESSAGE_KEY, toward_zero=True), bucket_size)
+    """Valid messages that arrive after a later hour was already seen in their partition.
+
+    The (partition, offset, hour) table is read twice (per message and per
+    offset bucket); it is checkpointed to the shared folder so the messages
+    are parsed once.
+    """
+    shared_dir(feed.sparkSession)
+    hours = ing.valid_hours(checked_feed(feed), MESSAGE_KEY, toward_zero=True).checkpoint(eager=True)
+    return ing.late_messages(hours, bucket_size)
 
 
 # Jobs over a warehouse folder -------------------------------------------------
