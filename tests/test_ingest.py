@@ -181,3 +181,19 @@ def test_late_messages_agree_for_any_bucket_size(spark):
 
 def test_all_fields_listed_once():
     assert len(set(TRANSACTION_FIELDS)) == 10
+
+
+def test_kafka_records_decode_to_messages(spark):
+    import datetime as dt
+
+    from tillstream.sources.feed import kafka_messages
+    # Made-up records in the Kafka source's shape: bytes key and value, a null tombstone.
+    records = spark.createDataFrame(
+        [(b"1", json.dumps(GOOD).encode(), "pos", 0, 5, dt.datetime(2026, 5, 4), 0),
+         (None, None, "pos", 1, 7, dt.datetime(2026, 5, 4), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int")
+    msgs = kafka_messages(records)
+    assert msgs.columns == ["partition", "offset", "broker_time", "msg_key", "value"]
+    checked = {r.offset: r.error for r in ing.check(msgs, ["partition", "offset"], "value").collect()}
+    assert checked == {5: None, 7: msg.MALFORMED}

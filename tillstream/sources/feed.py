@@ -28,7 +28,12 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                    .option("failOnDataLoss", "true"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().select(
+    return kafka_messages(reader.load())
+
+
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Kafka records (key and value as bytes) as topic messages with text key and value."""
+    return records.select(
         F.col("partition").cast("int").alias("partition"), F.col("offset").cast("long").alias("offset"),
         F.col("timestamp").alias("broker_time"), F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"))
