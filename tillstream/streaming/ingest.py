@@ -4,10 +4,11 @@ Topic messages are validated in each micro-batch and appended to the landing
 folder (``outcome=valid`` is the transactions table, ``outcome=quarantined``
 the dead-letter table).  A message is identified by (partition, offset):
 each batch is de-duplicated and anti-joined with the keys already landed in
-the batch's offset range, so a batch replayed after a failure, or a message
+the batch's offset ranges, so a batch replayed after a failure, or a message
 delivered twice, is never landed twice.  The scan of landed keys is bounded by
-the batch's offset range, which Parquet statistics prune to the files
-written for those offsets.
+each topic partition's offset range in the batch; files are written sorted by
+(partition, offset), so Parquet statistics prune to the files written for
+those offsets.
 
 File drops need no key check: the file source records every file it has
 processed in the checkpoint and the Parquet sink commits each batch once.
@@ -31,17 +32,25 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def new_messages(batch: DataFrame, landing_dir: str) -> DataFrame:
-    """Distinct messages of ``batch`` that are not in the landing folder yet."""
+    """Distinct messages of ``batch`` that are not in the landing folder yet.
+
+    Landed keys are read only within each topic partition's offset range of
+    this batch (one small row per topic partition comes back to the driver),
+    so Parquet statistics skip every file landed for other offsets.
+    """
     spark = batch.sparkSession
     fresh = ing.distinct_messages(batch)
     if not _path_exists(spark, landing_dir):
         return fresh
-    bounds = fresh.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    ranges = fresh.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    if not ranges:
         return fresh
-    landed = (spark.read.parquet(landing_dir)
-                   .where(F.col("offset").between(bounds["lo"], bounds["hi"]))
-                   .select(*MESSAGE_KEY))
+    in_batch = None
+    for r in ranges:
+        part = F.col("partition").isNull() if r["partition"] is None else F.col("partition") == r["partition"]
+        cond = part & F.col("offset").between(r["lo"], r["hi"])
+        in_batch = cond if in_batch is None else in_batch | cond
+    landed = spark.read.parquet(landing_dir).where(in_batch).select(*MESSAGE_KEY)
     return fresh.join(landed, MESSAGE_KEY, "left_anti")
 
 
@@ -54,7 +63,8 @@ def land_feed_batch(batch: DataFrame, landing_dir: str) -> None:
     batch = batch.persist()
     try:
         checked = ing.check(new_messages(batch, landing_dir), MESSAGE_KEY, "value")
-        ing.landing_rows(checked, MESSAGE_KEY).write.mode("append").partitionBy("outcome").parquet(landing_dir)
+        (ing.landing_rows(checked, MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
+            .write.mode("append").partitionBy("outcome").parquet(landing_dir))
     finally:
         batch.unpersist()
 
