@@ -7,10 +7,11 @@ the hour-over-hour change of that share.  Per store, department and hour the
 item with the greatest change wins.
 
 Plan shape: one partial + final aggregate to item-hours; a window max per
-item keeps only the last twelve hours, so the per-item map collected next is
-bounded by twelve entries; shares and changes are array expressions inside
-that one row per item; the winner per (store, department, hour) is a grouped
-``min`` over a sort-key struct, which aggregates partially before its shuffle.
+item keeps only the last twelve hours, which twelve conditional sums then
+turn into one row per item (no further shuffle); shares and changes are array
+expressions inside that row; the winner per (store, department, hour) is a
+``row_number() == 1`` filter, planned as a window group limit that keeps each
+group's leader per task before the shuffle.
 """
 
 from __future__ import annotations
