@@ -88,9 +88,13 @@ def test_live_reports_equal_batch_reports_with_late_files(spark, warehouse, tmp_
     stars = run(lambda tx, out, c: reports.start_shooting_stars(tx, out, c, ONCE), "stars")
     assert not diff(shooting_stars.read_shooting_stars_json(stars).collect(),
                     shooting_stars.shooting_stars(tx_batch, toward_zero=True).collect())
-    status = run(lambda tx, out, c: reports.start_register_reports(tx, out, None, c, ONCE), "status")
+    sessions_dir = str(tmp_path / "sessions")
+    status = run(lambda tx, out, c: reports.start_register_reports(tx, out, sessions_dir, c, ONCE), "status")
     assert not diff(registers.read_register_status_json(status).collect(),
                     registers.register_status(tx_batch).collect())
+    live_sessions = reports.read_sessions_json(sinks.read_latest_snapshot(spark, sessions_dir))
+    batch_sessions = registers.reg.sessions(registers.reg.with_previous_scan(registers.reg.scan_counts(tx_batch)))
+    assert not diff(live_sessions.collect(), batch_sessions.collect())
 
 
 def test_file_drops_stream_once_across_restarts(spark, warehouse, tmp_path):
