@@ -45,11 +45,19 @@ def shooting_stars_history(tx: DataFrame, hours: int = HISTORY_HOURS) -> DataFra
     """The report as it stood at the end of every hour with sales.
 
     An item's latest hour at as-of hour H is its greatest own hour <= H, so its
-    changes are those of one version per own hour hk, valid for every as-of
-    hour in [hk, hk+1).  A version's twelve amounts come from a range window
-    bounded to twelve hours.  Versions are expanded over the as-of hours of
-    their interval by an equi-join with the distinct hours, and winners are
-    picked per (as-of hour, store, department, hour) with partial aggregation.
+    changes are those of one version per own hour L, valid for every as-of
+    hour in [L, valid_to], valid_to being its next hour minus one.  A
+    version's twelve amounts come from a range window bounded to twelve hours.
+
+    A change at hour h comes from a version with L in [h, h+5], so for a
+    group (store, department, h):
+
+    * at as-of hours h..h+4 candidates still enter; each is expanded over at
+      most those five hours and the best per as-of hour is kept;
+    * from h+5 on every candidate has entered and candidates only expire, so
+      the winner at H is the best candidate with valid_to >= H: a running best
+      over the candidates sorted by valid_to, descending.  Only the as-of hours
+      of the result are expanded, not candidates times hours.
     """
     shared_dir(tx.sparkSession)
     # Item-hours are far fewer than line items; checkpointing them lets the
@@ -68,12 +76,33 @@ def shooting_stars_history(tx: DataFrame, hours: int = HISTORY_HOURS) -> DataFra
                                     lambda h: F.coalesce(F.try_element_at(F.col("_recent"), h), zero))
                          .alias("amounts")))
     changes = items.change_rows(items.with_changes(items.with_shares(versions)), carry=["last_hour", "valid_to"])
-    expanded = (changes.where(F.col("share_change").isNotNull())
-                       .select(*ITEM, "epoch_hour", "share_change",
-                               F.explode(F.sequence("last_hour", "valid_to")).alias("as_of_hour")))
+    candidates = changes.where(F.col("share_change").isNotNull())
     as_of = item_hours.select(F.col("epoch_hour").alias("as_of_hour")).distinct()
-    return items.fastest_rising(expanded.join(as_of, "as_of_hour"), scope=["as_of_hour"]) \
-                .select("as_of_hour", *REPORT_COLUMNS)
+    settled = items.SHARE_WINDOW - 1
+
+    entering = candidates.where(F.col("last_hour") < F.col("epoch_hour") + settled).select(
+        *ITEM, "epoch_hour", "share_change",
+        F.explode(F.sequence("last_hour", F.least("valid_to", F.col("epoch_hour") + (settled - 1))))
+         .alias("as_of_hour"))
+    early = items.fastest_rising(entering.join(as_of, "as_of_hour"), scope=["as_of_hour"])
+
+    group = ["store_number", "department", "epoch_hour"]
+    best_key = F.struct((-F.col("share_change")).alias("neg_change"), F.col("upc").isNull().alias("upc_null"),
+                        F.col("upc").alias("upc"))
+    still_valid = (Window.partitionBy(*group).orderBy(F.col("valid_to").desc())
+                         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    bests = (candidates.where(F.col("valid_to") >= F.col("epoch_hour") + settled)
+                       .select(*group, "valid_to", F.min(best_key).over(still_valid).alias("best"))
+                       .distinct())
+    next_lower = F.lead("valid_to").over(Window.partitionBy(*group).orderBy(F.col("valid_to").desc()))
+    spans = bests.select(*group, "valid_to", "best",
+                         F.greatest(F.coalesce(next_lower + 1, F.col("epoch_hour")),
+                                    F.col("epoch_hour") + settled).alias("from_hour"))
+    late = (spans.select(*group, "best", F.explode(F.sequence("from_hour", "valid_to")).alias("as_of_hour"))
+                 .join(as_of, "as_of_hour")
+                 .select("as_of_hour", *group, F.col("best.upc").alias("upc"),
+                         (-F.col("best.neg_change")).alias("share_change")))
+    return early.select("as_of_hour", *REPORT_COLUMNS).unionByName(late.select("as_of_hour", *REPORT_COLUMNS))
 
 
 # Jobs over a warehouse folder -------------------------------------------------
