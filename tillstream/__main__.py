@@ -17,6 +17,7 @@ from tillstream.session import build_session
 # Batch reports by name; each takes (spark, warehouse folder).
 REPORTS = {
     "lagging_departments": lagging.run_lagging_departments,
+    "department_hourly_sales": lagging.run_department_hourly_sales,
     "store_lagging_departments": lagging.run_store_lagging_departments,
     "department_recent_hours": lagging.run_department_recent_hours,
     "department_hourly_ranks": lagging.run_department_hourly_ranks,
@@ -25,6 +26,7 @@ REPORTS = {
     "worsening_ranks": lagging.run_worsening_ranks,
     "lagging_departments_history": lagging.run_lagging_departments_history,
     "shooting_stars": shooting_stars.run_shooting_stars,
+    "item_hourly_sales": shooting_stars.run_item_hourly_sales,
     "item_hourly_filled": shooting_stars.run_item_hourly_filled,
     "item_trailing_share": shooting_stars.run_item_trailing_share,
     "item_share_change": shooting_stars.run_item_share_change,
@@ -42,6 +44,7 @@ REPORTS = {
     "store_idle_gap_percentiles": registers.run_store_idle_gap_percentiles,
     "ingest_feed": ingest.run_ingest_feed,
     "bad_records": ingest.run_bad_records,
+    "valid_transactions": ingest.run_valid_transactions,
     "raw_transactions": ingest.run_raw_transactions,
     "typed_transactions": ingest.run_typed_transactions,
     "ingest_drop_files": ingest.run_ingest_drop_files,

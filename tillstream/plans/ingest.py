@@ -107,6 +107,11 @@ def run_bad_records(spark: SparkSession, warehouse: str, landing_dir: str | None
     return ing.landed_quarantine(read_landing(spark, landing_dir), MESSAGE_KEY)
 
 
+def run_valid_transactions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The valid side of the split: typed transactions of distinct valid messages, nothing written."""
+    return ing.typed(checked_feed(tables.feed(spark, warehouse)), MESSAGE_KEY)
+
+
 def run_raw_transactions(spark: SparkSession, warehouse: str) -> DataFrame:
     return ing.raw_fields(checked_feed(tables.feed(spark, warehouse)), MESSAGE_KEY)
 

@@ -94,6 +94,7 @@ def run_store_lagging_departments(spark: SparkSession, warehouse: str) -> DataFr
 
 
 def run_department_hourly_sales(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Chain-wide sales per department and hour, every store summed."""
     return dep.hourly_sales(tables.transactions(spark, warehouse))
 
 

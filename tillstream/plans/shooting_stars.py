@@ -111,6 +111,11 @@ def run_shooting_stars(spark: SparkSession, warehouse: str) -> DataFrame:
     return shooting_stars(tables.transactions(spark, warehouse))
 
 
+def run_item_hourly_sales(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Exact sales per store, department, item and hour."""
+    return items.item_hourly_sales(tables.transactions(spark, warehouse))
+
+
 def _per_item(spark: SparkSession, warehouse: str) -> DataFrame:
     return items.last_hours(items.item_hourly_sales(tables.transactions(spark, warehouse)))
 
