@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from tillstream.sources.tables import TRANSACTION_SCHEMA
 
-# An hour used as origin by the reference cases: 2017-07-22 10:00 UTC.
+# An hour used as origin by the built cases: 2017-07-22 10:00 UTC.
 BASE_HOUR = 416866
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 

@@ -14,7 +14,7 @@ def _sales(spark, entries):
 
 
 def test_sums_keep_three_latest_hours_per_department(spark):
-    # 80 line items, five at 05:10 and five at 10:45 of each hour, as in the reference's retention case.
+    # 80 line items over four hours, five at 05:10 and five at 10:45 of each hour, all with one id.
     rows = []
     plan = [("94", 0, range(1, 11)), ("83", 0, range(11, 21)), ("94", 1, range(8, 18)), ("83", 1, range(30, 40)),
             ("94", 2, range(1, 11)), ("83", 2, range(11, 21)), ("94", 3, range(8, 18)), ("83", 3, range(30, 40))]
