@@ -36,7 +36,8 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop file system)."""
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
 
@@ -51,7 +52,7 @@ def write_json_snapshot(values: DataFrame, report_dir: str, snapshot_id: int) ->
     """
     spark = values.sparkSession
     path = snapshot_path(report_dir, snapshot_id)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         if _complete(spark, path):
             return path
         path = f"{path}-{uuid.uuid4().hex[:8]}"

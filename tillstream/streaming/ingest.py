@@ -23,12 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.operators import ingest as ing
 from tillstream.operators.ingest import LINE_KEY, MESSAGE_KEY
 from tillstream.plans.ingest import checked_drop_lines
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+from tillstream.sources.sinks import path_exists
 
 
 def new_messages(batch: DataFrame, landing_dir: str) -> DataFrame:
@@ -40,7 +35,7 @@ def new_messages(batch: DataFrame, landing_dir: str) -> DataFrame:
     """
     spark = batch.sparkSession
     fresh = ing.distinct_messages(batch)
-    if not _path_exists(spark, landing_dir):
+    if not path_exists(spark, landing_dir):
         return fresh
     ranges = fresh.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
     if not ranges:
