@@ -123,3 +123,21 @@ def test_file_drops_stream_once_across_restarts(spark, warehouse, tmp_path):
     got = sing.read_landed_transactions(spark, landing, keys=["path", "line_no"]).collect()
     expected = batch_ingest.run_ingest_drop_files(spark, warehouse, str(tmp_path / "batch")).collect()
     assert not diff(got, expected)
+
+
+def test_fan_out_reports_equal_batch_reports(spark, warehouse):
+    from tillstream.streaming.feed_reports import run_feed_reports
+    snapshots = run_feed_reports(spark, warehouse)
+    tx = batch_ingest.run_valid_transactions(spark, warehouse).drop("partition", "offset")
+
+    def report(name):
+        return snapshots.where(F.col("report") == name).select("value")
+
+    assert not diff(lagging.read_lagging_departments_json(report("lagging_departments")).collect(),
+                    lagging.lagging_departments(tx, toward_zero=True).collect())
+    assert not diff(shooting_stars.read_shooting_stars_json(report("shooting_stars")).collect(),
+                    shooting_stars.shooting_stars(tx, toward_zero=True).collect())
+    assert not diff(registers.read_register_status_json(report("register_status")).collect(),
+                    registers.register_status(tx).collect())
+    assert report("register_sessions").count() == \
+        registers.reg.sessions(registers.reg.with_previous_scan(registers.reg.scan_counts(tx))).count()
