@@ -8,14 +8,16 @@ verified with the exact weighted similarity.
   keeps nearly its unweighted meaning even where thousands of copies share most of their shingles.
 * Document frequencies cover all documents.  They are kept in a fixed number of counters, so that a shingle may
   count up to (words per document / counters) of all documents too many, whatever the size of the corpus.
-* Groups of any size.  Exact copies collapse first.  Members of a band's bucket are compared with one leader,
-  another one in each band.  Only where a bucket then still holds several groups are the members outside its
-  largest group compared with all others.
+* Groups of any size.  Exact copies collapse first.  Members of a band's bucket are compared with the bucket's
+  leader.  Where a bucket then still holds several groups, small buckets are compared in full; members of large
+  ones meet further leaders in finer buckets, made of two and of three bands.  The work grows with the number of
+  texts, not with the square of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 10, 4  # two texts of similarity 0.8 share a band with probability 0.995
 IDF_SHARE = 0.1
 COUNTER_BITS = 18
+SMALL_BUCKET = 32
 # Candidates that agree in fewer samples than this share of all are not verified: at similarity 0.8, a chance of 1e-6.
 LEAST_AGREEMENT = 0.5
 
@@ -162,11 +165,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(signed.select("id", "h1", "h2").distinct().join(classes, ["h1", "h2"]).select("id", "class_id"),
                      "near_duplicates")
     texts = signed.join(classes, ["h1", "h2"]).where("id = class_id and bands is not null").dropDuplicates(["id"])
-    banded = texts.select("id", "samples", F.explode("bands").alias("bucket"))
-    buckets = (banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "bucket")).alias("leader"))
-               .where("n > 1").select("bucket", "leader"))
+    banded = texts.select("id", "samples", "bands", F.explode("bands").alias("bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     # Only texts that share a bucket with another go on.
-    banded = stored(banded.join(buckets, "bucket"), "near_duplicates")
+    banded = stored(banded.join(sizes, "bucket"), "near_duplicates")
     samples = banded.groupBy("id").agg(F.first("samples").alias("samples"))
     wanted = stored(docs.join(banded.select("id").distinct(), "id").dropDuplicates(["id"]), "near_duplicates")
 
@@ -179,20 +181,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return stored(near.join(side(wanted, "text", "a"), "a").join(side(wanted, "text", "b"), "b")
                       .mapInArrow(_verifier(weights, similarity), f"a {kind}, b {kind}, similarity double"), "near_duplicates")
 
+    # Of a family of copies, the one with most neighbours is the closest to their common original.
+    crowds = banded.groupBy("id").agg(F.sum("n").alias("crowd"))
+
+    def led(keyed: DataFrame) -> DataFrame:
+        """Pairs of each member of a key with the key's leader."""
+        leaders = keyed.join(crowds, "id").groupBy("key").agg(F.max_by("id", F.struct("crowd", "id")).alias("other"))
+        return keyed.join(leaders, "key").where("id != other").select(*pair)
+
     pair = [F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")]
-    tried = stored(banded.withColumnRenamed("leader", "other").where("id != other").select(*pair).distinct(),
-                   "near_duplicates")
+    tried = stored(led(banded.select("id", F.col("bucket").alias("key"))).distinct(), "near_duplicates")
     links = verified(tried)
     roots = connected_components(links)
     placed = (banded.join(roots, banded["id"] == roots["node"], "left")
-              .select("bucket", "id", F.coalesce("root", "id").alias("root")))
-    sizes = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    mixed = (sizes.groupBy("bucket").agg(F.count("*").alias("groups"), F.max_by("root", F.struct("n", "root")).alias("main"))
-             .where("groups > 1"))
-    mixed = stored(placed.join(mixed, "bucket").select("bucket", "id", "root", "main"), "near_duplicates")
-    rest = (mixed.where("root != main").select("bucket", "id", "root")
-            .join(mixed.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root")), "bucket")
-            .where("root != other_root").select(*pair).distinct().join(tried, ["a", "b"], "left_anti"))
+              .select("bucket", "n", "id", "bands", F.coalesce("root", "id").alias("root")))
+    main = (placed.groupBy("bucket", "root").agg(F.count("*").alias("members")).groupBy("bucket")
+            .agg(F.count("*").alias("groups"), F.max_by("root", F.struct("members", "root")).alias("main")).where("groups > 1"))
+    mixed = stored(placed.join(main, "bucket"), "near_duplicates")
+    small = mixed.where(F.col("n") <= SMALL_BUCKET)
+    compared = (small.where("root != main").select("bucket", "id", "root")
+                .join(small.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root")), "bucket")
+                .where("root != other_root").select(*pair))
+    several = F.array(*[F.xxhash64(*[F.col("bands")[k] for k in chosen])
+                        for size in (2, 3) for chosen in combinations(range(BANDS), size)])
+    finer = (mixed.where(F.col("n") > SMALL_BUCKET).dropDuplicates(["id"]).select("id", F.explode(several).alias("key")))
+    rest = compared.union(led(finer)).distinct().join(tried, ["a", "b"], "left_anti")
     links = links.union(verified(rest))
     roots = connected_components(links)
     degrees = (links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node")))
