@@ -30,12 +30,15 @@ def _key(id_col: str, text_col: str) -> Column:
     return F.concat(*[F.lpad(F.hex(h), _DIGITS, "0") for h in (F.xxhash64(text), F.xxhash64(F.col(f"`{id_col}`")))])
 
 
+def range_number(key: Column, borders: Column, n: int) -> Column:
+    """How many of the ``n`` sorted values in the array ``borders`` lie at or below ``key``, by binary search."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(max(n, 1).bit_length()))])
+    reached = lambda at: F.coalesce(F.get(borders, at - 1) <= key, F.lit(False))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(reached(at + step), at + step).otherwise(at))
+
+
 def _range_of(key: Column, borders: list[str]) -> Column:
-    """Number of the sorted ``borders`` that lie at or below ``key``, by binary search."""
-    bits = len(borders).bit_length()
-    padded = F.split(F.lit(" ".join(borders + ["~"] * (2**bits - 1 - len(borders)))), " ")
-    steps = F.array(*[F.lit(1 << k) for k in reversed(range(bits))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.element_at(padded, at + step) <= key, at + step).otherwise(at))
+    return range_number(key, F.split(F.lit(" ".join(borders)), " "), len(borders)) if borders else F.lit(0)
 
 
 def _splitters(keys: DataFrame, total: int, ranges: int) -> list[str]:
