@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.components import connected_components
-from tillstream.llm.storage import stored
+from tillstream.llm.storage import split_by_ids, stored
 from tillstream.llm.words import mix, shingles, text_bytes, text_groups
 from tillstream.sources.tables import read_table
 
@@ -170,7 +170,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Only texts that share a bucket with another go on.
     banded = stored(banded.join(sizes, "bucket"), "near_duplicates")
     samples = banded.groupBy("id").agg(F.first("samples").alias("samples"))
-    wanted = stored(docs.join(banded.select("id").distinct(), "id").dropDuplicates(["id"]), "near_duplicates")
+    in_bands = banded.select("id").distinct()
+    wanted = stored(split_by_ids(docs, in_bands)[0].join(in_bands, "id").dropDuplicates(["id"]), "near_duplicates")
 
     def verified(pairs: DataFrame) -> DataFrame:
         agreeing = F.size(F.filter(F.zip_with("samples_a", "samples_b", lambda x, y: x == y), lambda same: same))

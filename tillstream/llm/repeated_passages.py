@@ -9,8 +9,9 @@ equal passages contain the same cover positions, and every passage contains at l
   position.  A bucket with one run has nothing that is repeated.
 * Runs of equal content are repeated as a whole; this settles long ties, of any number of copies, by the rank of their
   cover position alone.
-* In buckets that hold different runs, the edges of repeated passages, one run of each content is expanded to its
-  suffixes, which are compared over their ``LENGTH`` bytes.
+* In buckets that hold different runs, the edges of repeated passages, one run of each content is cut into blocks of
+  ``BLOCK`` suffixes.  A block of equal content is repeated as a whole.  A block whose common core, the bytes shared
+  by all of its suffixes, occurs once has no repeated suffix.  Only what remains is compared suffix by suffix.
 
 Strings are compared by 96-bit hashes.  No step holds more than one text or one run's suffixes together.
 """
@@ -25,13 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.storage import stored
+from tillstream.llm.storage import split_by_ids, stored
 from tillstream.llm.words import mix, text_bytes, text_groups
 from tillstream.sources.tables import read_table
 
 LENGTH = 400
 COVER = 320
 GRAM = LENGTH - COVER + 1
+BLOCK = 16
 _STEP = (1 << 20) - 1024  # positions handled at once; a position fits into 20 bits
 
 _DRAWS = np.random.default_rng(65_537)
@@ -80,7 +82,7 @@ def _cover(grams: np.ndarray) -> np.ndarray:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, begin, suffixes, gram, h1, h2) per run of suffixes with one cover position."""
+    """(id, begin, suffixes, ahead, gram, h1, h2) per run of suffixes; its cover position lies ``ahead`` of its begin."""
     for batch in batches:
         for row, _, data, offsets in text_groups(batch.column("text")):
             for lo in range(0, len(data) - LENGTH + 1, _STEP):
@@ -100,29 +102,66 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({
                     "id": batch.column("id").take(pa.array(owners[begins] + row)),
                     "begin": begins + lo - offsets[:-1][owners[begins]], "suffixes": (ends - begins + 1).astype(np.int32),
+                    "ahead": (cover[begins] - begins).astype(np.int32),
                     "gram": grams[cover[begins]].view(np.int64), "h1": h1, "h2": h2})
 
 
+def _listed(batch: pa.RecordBatch, row: int, column: str) -> Iterator[tuple[int, _Piece, list[np.ndarray]]]:
+    """First byte, hashes and fields of the spans listed with a text, some neighbouring spans at a time.
+
+    The first field is a span's begin and the second its number of suffixes.
+    """
+    data, _ = text_bytes(batch.column("text").slice(row, 1))
+    fields = [field.to_numpy(zero_copy_only=False).astype(np.int64) for field in batch.column(column)[row].values.flatten()]
+    order = np.argsort(fields[0], kind="stable")
+    fields = [field[order] for field in fields]
+    ends, done = fields[0] + fields[1], 0
+    while done < len(ends):
+        base = int(fields[0][done])
+        upto = int(np.searchsorted(ends, base + _STEP - 2 * BLOCK, side="right"))
+        base = max(base - BLOCK, 0)
+        yield base, _Piece(data[base:ends[upto - 1] + LENGTH + BLOCK]), [field[done:upto] for field in fields]
+        done = upto
+
+
+def _counted(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each unit of ``counts``: the place of its count, and its number within it."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, begin, suffixes, c1, c2, h1, h2) per block of the runs listed with each text.
+
+    Blocks are aligned to the cover position, so equal suffixes lie in blocks with equal cores.
+    """
+    for batch in batches:
+        for row in range(batch.num_rows):
+            for base, piece, (begins, suffixes, ahead) in _listed(batch, row, "runs"):
+                cover = begins + ahead
+                nearest = ahead - suffixes + 1  # distance of the last suffix to the cover position
+                owner, number = _counted(ahead // BLOCK - nearest // BLOCK + 1)
+                block = (nearest // BLOCK)[owner] + number
+                last = np.minimum(cover[owner] - block * BLOCK, (begins + suffixes - 1)[owner])
+                first = np.maximum(cover[owner] - block * BLOCK - BLOCK + 1, begins[owner])
+                core = cover[owner] - block * BLOCK - base
+                c1, c2 = piece.both(core, core + LENGTH - BLOCK + 1)
+                h1, h2 = piece.both(first - base, last - base + LENGTH)
+                ids = batch.column("id").slice(row, 1).take(pa.array(np.zeros(len(first), dtype=int)))
+                yield pa.record_batch({"id": ids, "begin": first, "suffixes": (last - first + 1).astype(np.int32),
+                                       "c1": c1, "c2": c2, "h1": h1, "h2": h2})
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, at, h1, h2) per suffix of the runs listed with each text."""
+    """(id, begin, h1, h2) per suffix of the blocks listed with each text."""
     for batch in batches:
         for row in range(batch.num_rows):
-            data, _ = text_bytes(batch.column("text").slice(row, 1))
-            runs = batch.column("runs")[row].values.flatten()
-            begins, counts = (column.to_numpy(zero_copy_only=False).astype(np.int64) for column in runs)
-            order = np.argsort(begins)
-            begins, counts = begins[order], counts[order]
-            done = 0
-            while done < len(begins):
-                base = begins[done]
-                upto = int(np.searchsorted(begins + counts, base + _STEP, side="right"))
-                piece = _Piece(data[base:begins[upto - 1] + counts[upto - 1] + LENGTH - 1])
-                b, n = begins[done:upto], counts[done:upto]
-                at = np.repeat(b - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+            for base, piece, (begins, suffixes) in _listed(batch, row, "blocks"):
+                owner, number = _counted(suffixes)
+                at = begins[owner] + number
                 h1, h2 = piece.both(at - base, at - base + LENGTH)
-                yield pa.record_batch({"id": batch.column("id").slice(row, 1).take(pa.array(np.zeros(len(at), dtype=int))),
-                                       "at": at, "h1": h1, "h2": h2})
-                done = upto
+                ids = batch.column("id").slice(row, 1).take(pa.array(np.zeros(len(at), dtype=int)))
+                yield pa.record_batch({"id": ids, "begin": at, "h1": h1, "h2": h2})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,24 +187,38 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
 
+def _compared(spans: DataFrame, bucket: list[str], fields: list[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """Spans whose content occurs again; and per text, as list ``name``, those to look into.
+
+    The latter are one span of each content in the buckets that hold different contents.
+    """
+    several = spans.groupBy(*bucket).agg(F.count("*").alias("spans")).where("spans > 1")
+    spans = stored(spans.join(several, bucket), "repeated_passages")
+    contents = stored(spans.groupBy(*bucket, "h1", "h2", "spans").agg(
+        F.count("*").alias("copies"), F.min(F.struct("id", *fields)).alias("one")), "repeated_passages")
+    repeated = spans.join(contents.where("copies > 1").select(*bucket, "h1", "h2"), [*bucket, "h1", "h2"], "left_semi")
+    edges = (contents.where("spans > copies").select("one.*").groupBy("id")
+             .agg(F.collect_list(F.struct(*fields)).alias(name)))
+    return repeated, stored(edges, "repeated_passages")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(id, begin, end): byte spans of ``docs`` (id, text) whose passages are repeated; spans may overlap."""
     kind = docs.schema["id"].dataType.simpleString()
     runs = stored(docs.where(F.octet_length("text") >= LENGTH)
-                  .mapInArrow(_runs, f"id {kind}, begin long, suffixes int, gram long, h1 long, h2 int"), "repeated_passages")
-    contents = runs.groupBy("gram", "h1", "h2").agg(F.count("*").alias("n"), F.min(F.struct("id", "begin", "suffixes")).alias("run"))
-    buckets = runs.groupBy("gram").agg(F.count("*").alias("all"))
-    # A bucket with more runs than copies of this one holds different runs.
-    contents = stored(contents.join(buckets.where("all > 1"), "gram"), "repeated_passages")
-    whole = runs.join(contents.where("n > 1").select("h1", "h2", "gram"), ["gram", "h1", "h2"], "left_semi")
-    edges = (contents.where("all > n").select("run.*").groupBy("id")
-             .agg(F.collect_list(F.struct("begin", "suffixes")).alias("runs")))
-    suffixes = stored(docs.join(edges, "id").select("id", "text", "runs")
-                      .mapInArrow(_suffixes, f"id {kind}, at long, h1 long, h2 int"), "repeated_passages")
+                  .mapInArrow(_runs, f"id {kind}, begin long, suffixes int, ahead int, gram long, h1 long, h2 int"),
+                  "repeated_passages")
+    repeated, edges = _compared(runs, ["gram"], ["begin", "suffixes", "ahead"], "runs")
+    texts = stored(split_by_ids(docs, edges)[0].join(edges, "id").select("id", "text", "runs"), "repeated_passages")
+    blocks = stored(texts.mapInArrow(_blocks, f"id {kind}, begin long, suffixes int, c1 long, c2 int, h1 long, h2 int"),
+                    "repeated_passages")
+    repeated_blocks, edges = _compared(blocks, ["c1", "c2"], ["begin", "suffixes"], "blocks")
+    suffixes = stored(texts.select("id", "text").join(edges, "id").select("id", "text", "blocks")
+                      .mapInArrow(_suffixes, f"id {kind}, begin long, h1 long, h2 int"), "repeated_passages")
     equal = suffixes.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1").select("h1", "h2")
-    partly = suffixes.join(equal, ["h1", "h2"], "left_semi")
-    return (whole.select("id", "begin", (F.col("begin") + F.col("suffixes") - 1 + LENGTH).alias("end"))
-            .union(partly.select("id", F.col("at").alias("begin"), (F.col("at") + LENGTH).alias("end"))))
+    whole = [repeated, repeated_blocks, suffixes.join(equal, ["h1", "h2"], "left_semi").withColumn("suffixes", F.lit(1))]
+    spans = [part.select("id", "begin", (F.col("begin") + F.col("suffixes") - 1 + LENGTH).alias("end")) for part in whole]
+    return spans[0].union(spans[1]).union(spans[2])
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,9 +229,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     empty.  Ids must be unique and not null.
     """
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    spans = repeated_spans(docs).groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = stored(repeated_spans(docs).groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")),
+                   "repeated_passages")
     kind = docs.schema["id"].dataType.simpleString()
-    return (docs.join(spans, "id", "left").select("id", "text", "spans")
+    touched, untouched = split_by_ids(docs, spans)
+    return (touched.join(spans, "id", "left").select("id", "text", "spans")
+            .union(untouched.select("id", "text", F.lit(None).alias("spans")))
             .mapInArrow(_cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
             .withColumnRenamed("id", id_col))
 
