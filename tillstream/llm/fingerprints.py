@@ -73,7 +73,7 @@ def ranged_by_id(docs: DataFrame, id_col: str) -> DataFrame:
     order = Window.orderBy("id_range")
     highest = F.max("top").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     after = tops.select(F.coalesce(F.lag("top").over(order), highest).alias("top"), F.col("id_range").alias("borrowed_by"))
-    borrowed = (ranged.join(after, ranged[id_col] == after["top"]).drop("id_range", "top")
+    borrowed = (ranged.join(F.broadcast(after), ranged[id_col] == after["top"]).drop("id_range", "top")
                 .withColumnRenamed("borrowed_by", "id_range").withColumn("borrowed", F.lit(True)))
     return ranged.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
 
