@@ -169,6 +169,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     # Only texts that share a bucket with another go on.
     banded = stored(banded.join(sizes, "bucket"), "near_duplicates")
+    # Of a family of copies, the one with most neighbours is the closest to their common original.
+    banded = stored(banded.join(banded.groupBy("id").agg(F.sum("n").alias("crowd")), "id"), "near_duplicates")
     samples = banded.groupBy("id").agg(F.first("samples").alias("samples"))
     in_bands = banded.select("id").distinct()
     wanted = stored(split_by_ids(docs, in_bands)[0].join(in_bands, "id").dropDuplicates(["id"]), "near_duplicates")
@@ -182,20 +184,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return stored(near.join(side(wanted, "text", "a"), "a").join(side(wanted, "text", "b"), "b")
                       .mapInArrow(_verifier(weights, similarity), f"a {kind}, b {kind}, similarity double"), "near_duplicates")
 
-    # Of a family of copies, the one with most neighbours is the closest to their common original.
-    crowds = banded.groupBy("id").agg(F.sum("n").alias("crowd"))
-
     def led(keyed: DataFrame) -> DataFrame:
         """Pairs of each member of a key with the key's leader."""
-        leaders = keyed.join(crowds, "id").groupBy("key").agg(F.max_by("id", F.struct("crowd", "id")).alias("other"))
+        leaders = (keyed.groupBy("key").agg(F.max(F.struct("crowd", "id"))["id"].alias("other"), F.count("*").alias("members"))
+                   .where("members > 1"))
         return keyed.join(leaders, "key").where("id != other").select(*pair)
 
     pair = [F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")]
-    tried = stored(led(banded.select("id", F.col("bucket").alias("key"))).distinct(), "near_duplicates")
+    tried = stored(led(banded.select("id", "crowd", F.col("bucket").alias("key"))).distinct(), "near_duplicates")
     links = verified(tried)
     roots = connected_components(links)
     placed = (banded.join(roots, banded["id"] == roots["node"], "left")
-              .select("bucket", "n", "id", "bands", F.coalesce("root", "id").alias("root")))
+              .select("bucket", "n", "id", "crowd", "bands", F.coalesce("root", "id").alias("root")))
     main = (placed.groupBy("bucket", "root").agg(F.count("*").alias("members")).groupBy("bucket")
             .agg(F.count("*").alias("groups"), F.max_by("root", F.struct("members", "root")).alias("main")).where("groups > 1"))
     mixed = stored(placed.join(main, "bucket"), "near_duplicates")
@@ -205,7 +205,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .where("root != other_root").select(*pair))
     several = F.array(*[F.xxhash64(*[F.col("bands")[k] for k in chosen])
                         for size in (2, 3) for chosen in combinations(range(BANDS), size)])
-    finer = (mixed.where(F.col("n") > SMALL_BUCKET).dropDuplicates(["id"]).select("id", F.explode(several).alias("key")))
+    finer = (mixed.where(F.col("n") > SMALL_BUCKET).dropDuplicates(["id"])
+             .select("id", "crowd", F.explode(several).alias("key")))
     rest = compared.union(led(finer)).distinct().join(tried, ["a", "b"], "left_anti")
     links = links.union(verified(rest))
     roots = connected_components(links)
