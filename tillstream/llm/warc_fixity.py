@@ -67,8 +67,9 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
         if differing is not None:
             parent = F.shiftright("part", above - bits)
             sides = [side.withColumn("range", parent).join(differing, ["file", "range"], "left_semi").drop("range") for side in sides]
-        pairs = (sides[0].withColumnRenamed("hash", "one").join(sides[1].withColumnRenamed("hash", "two"), ["file", "part"], "full")
-                 .where(~F.col("one").eqNullSafe(F.col("two"))))
+        pairs = stored(sides[0].withColumnRenamed("hash", "one")
+                       .join(sides[1].withColumnRenamed("hash", "two"), ["file", "part"], "full")
+                       .where(~F.col("one").eqNullSafe(F.col("two"))), "warc_fixity")
         differing, above = pairs.select("file", F.col("part").alias("range")), bits
     damage = F.when(F.col("two").isNull(), "missing").when(F.col("one").isNull(), "extra").otherwise("changed")
     return pairs.select("file", F.col("part").alias("offset"), damage.alias("damage"))
