@@ -148,7 +148,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             yield pa.record_batch({"bit": np.unique(np.concatenate(_bits(batch.column(0).to_numpy().view(np.uint64))))})
 
     wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
-    wanted[items.select("hash").mapInArrow(set_bits, "bit long").distinct().toPandas()["bit"].to_numpy(dtype=np.int64)] = True
+    wanted[items.select("hash").mapInArrow(set_bits, "bit long").distinct().toArrow()["bit"].to_numpy()] = True
     sizes = items.groupBy("item").agg(F.countDistinct("hash").alias("windows"))
     hits = stored(found_windows(docs, id_col, wanted).join(items, "hash").select("id", "item", "hash", "slots", "values"),
                   "decontamination")

@@ -141,10 +141,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                                        "gram": keys & ((1 << 40) - 1), "n": n.astype(np.int64)})
 
     grams = (sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-             .toPandas())
-    if grams.empty:
+             .toArrow())
+    if not grams.num_rows:
         return None
-    return build_models(grams["gram"].to_numpy(), grams["lang"].to_numpy(dtype=str), grams["n"].to_numpy())
+    return build_models(grams["gram"].to_numpy(), grams["lang"].to_numpy().astype(str), grams["n"].to_numpy())
 
 
 def identify(docs: DataFrame, models: LanguageModels | None, text_col: str = "text",

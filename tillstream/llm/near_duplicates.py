@@ -72,11 +72,10 @@ def shingle_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         yield pa.record_batch({"counter": np.append(used, -1), "n": np.append(total[used], n)})
 
     rows = (docs.select(text_col).mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-            .toPandas())
-    held = dict(zip(rows["counter"], rows["n"], strict=True))
-    n = held.pop(-1, 0) or 0
-    frequency = np.zeros(1 << COUNTER_BITS)
-    frequency[np.fromiter(held.keys(), dtype=np.int64, count=len(held))] = list(held.values())
+            .toArrow())
+    frequency = np.zeros((1 << COUNTER_BITS) + 1)  # the last one, at -1, counts the documents
+    frequency[rows["counter"].to_numpy()] = rows["n"].to_numpy()
+    frequency, n = frequency[:-1], frequency[-1]
     idf = np.log((n + 1) / (np.minimum(frequency, n) + 1)) / np.log(n + 2)
     return (1 + IDF_SHARE * idf).astype(np.float32)
 
