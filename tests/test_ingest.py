@@ -59,6 +59,12 @@ CASES = [
     (_with(amount="3,99"), msg.BAD_AMOUNT),
     (_with(amount=""), msg.BAD_AMOUNT),
     (_with(order_time="-42", amount="123456789012345"), msg.BAD_AMOUNT),
+    (_with(order_time="1500717910000\n"), msg.BAD_TIME),
+    (_with(amount="2.50\n"), msg.BAD_AMOUNT),
+    (_with(amount="1e-2147483648"), msg.BAD_AMOUNT),
+    (_with(amount="0.5e-2147483647"), msg.BAD_AMOUNT),
+    (_with(amount="1e-99999999999999999999"), msg.BAD_AMOUNT),
+    (_with(amount="0e40"), None),
     # Valid: negative, zero, trailing zeros, exponent, extra keys, null text fields, trailing text.
     (_with(amount="-6.99"), None),
     (_with(amount="0"), None),

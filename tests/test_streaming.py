@@ -141,3 +141,29 @@ def test_fan_out_reports_equal_batch_reports(spark, warehouse):
                     registers.register_status(tx).collect())
     assert report("register_sessions").count() == \
         registers.reg.sessions(registers.reg.with_previous_scan(registers.reg.scan_counts(tx))).count()
+
+
+def test_live_reports_start_on_an_empty_root(spark, data_root, tmp_path):
+    from tillstream.sources.feed import read_topic_table
+    from tillstream.streaming import feed_reports
+    queries = feed_reports.start_feed_reports(spark, read_topic_table(spark, f"{data_root}/sf0.001"), str(tmp_path / "live"),
+                                              {"availableNow": True})
+    for query in queries:
+        query.awaitTermination()
+        assert query.exception() is None
+
+
+def test_topic_table_in_part_files_and_with_old_files(spark, data_root, tmp_path):
+    import os
+    import time
+
+    from tillstream.sources.feed import read_topic_table
+    feed = spark.read.parquet(f"{data_root}/sf0.001/pos_feed.parquet")
+    feed.repartition(3).write.parquet(str(tmp_path / "pos_feed.parquet"))
+    parts = sorted((tmp_path / "pos_feed.parquet").glob("part-*"))
+    old = time.time() - 40 * 86_400
+    os.utime(parts[0], (old, old))
+    query = (read_topic_table(spark, str(tmp_path)).writeStream.format("memory").queryName("topic_parts")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("topic_parts").count() == feed.count()

@@ -45,9 +45,10 @@ _RAW_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in TRANSACTIO
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                  "columnNameOfCorruptRecord": _CORRUPT}
 
-_INTEGER = r"^-?[0-9]+$"
-_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NUMERAL_PARTS = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+# The end is \z, as $ would also match before a last line feed.
+_INTEGER = r"^-?[0-9]+\z"
+_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NUMERAL_PARTS = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
 
 
 def parse_fields(text: Column) -> Column:
@@ -59,7 +60,7 @@ def parse_fields(text: Column) -> Column:
 
 def order_time_millis(raw: Column) -> Column:
     """The millisecond count of a valid ``order_time`` text, else null."""
-    digits = F.regexp_extract(raw, r"^-?0*([0-9]+)$", 1)
+    digits = F.regexp_extract(raw, r"^-?0*([0-9]+)\z", 1)
     value = raw.try_cast("bigint")
     ok = raw.rlike(_INTEGER) & (F.length(digits) <= 13)
     return F.when(ok & (F.abs(value) <= MAX_ORDER_MS), value)
@@ -73,13 +74,15 @@ def exact_amount(raw: Column) -> Column:
     """
     int_part = F.regexp_extract(raw, _NUMERAL_PARTS, 1)
     frac_part = F.regexp_extract(raw, _NUMERAL_PARTS, 2)
-    exponent = F.coalesce(F.regexp_extract(raw, _NUMERAL_PARTS, 3).try_cast("int"), F.lit(0))
+    power = F.regexp_extract(raw, _NUMERAL_PARTS, 3)
+    # Null, and so never exact, for an exponent beyond a long.
+    exponent = F.when(power == "", F.lit(0)).otherwise(power.try_cast("bigint"))
     digits = F.concat(int_part, frac_part)
     significant = F.regexp_replace(digits, "0+$", "")
     trailing_zeros = F.length(digits) - F.length(significant)
-    places = F.length(frac_part) - exponent - trailing_zeros
-    exact = (significant == "") | (places <= AMOUNT_TYPE.scale)
-    return F.when(raw.rlike(_NUMERAL) & exact, raw.try_cast(AMOUNT_TYPE))
+    exact = F.length(frac_part) - trailing_zeros - AMOUNT_TYPE.scale <= exponent
+    value = F.when(significant == "", F.lit(0).cast(AMOUNT_TYPE)).when(exact, raw.try_cast(AMOUNT_TYPE))
+    return F.when(raw.rlike(_NUMERAL), value)
 
 
 def parsed_columns(text_col: str = "value") -> list[Column]:

@@ -37,7 +37,8 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
 def check(df: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:
     """Keys, the original text as ``record`` and the validation columns."""
     parsed = df.select(*keys, F.col(text_col).alias("record"), *msg.parsed_columns(text_col))
-    return parsed.select(*keys, "record", *msg.checked_columns("record"))
+    # The generator keeps later filters above the parse, which would otherwise be repeated within them.
+    return parsed.select(*keys, "record", F.inline_outer(F.array(F.struct(*msg.checked_columns("record")))))
 
 
 def typed(checked: DataFrame, keys: Sequence[str]) -> DataFrame:

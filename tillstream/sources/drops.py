@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstream.sources.feed import ANY_AGE
+
 
 def relative_path(file_path, root: str | None):
     """A file's path relative to the landing root (the whole local path when no root is given)."""
@@ -46,7 +48,7 @@ def _files(reader, folder: str) -> DataFrame:
     files = (reader.format("binaryFile").schema(BINARY_FILE_SCHEMA)
                    .option("recursiveFileLookup", "true").load(folder))
     return files.select(relative_path(F.col("path"), folder).alias("path"),
-                        F.decode(F.col("content"), "UTF-8").alias("value"))
+                        F.col("content").cast("string").alias("value"))
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +62,7 @@ def stream_drop_folder(spark: SparkSession, folder: str, max_files_per_trigger:
     Paths are relative to ``folder``.  Partition-like folder names
     (``store=S/date=D``) are not turned into columns.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return lines_of_files(_files(reader, folder))

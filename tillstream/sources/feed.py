@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tillstream.sources.tables import FEED_SCHEMA
 
+# File streams skip files much older than the newest one unless told otherwise; late files count here.
+ANY_AGE = "36500d"
+
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -39,11 +42,16 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("value"))
 
 
+def read_topic_table(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The landed topic table of a warehouse as a stream, be it one file or a folder of part files."""
+    return read_landed_feed(spark, f"{warehouse.rstrip('/')}/pos_feed.parquet*")
+
+
 def read_landed_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Landed topic files in ``folder`` (matching ``file_glob``, in subfolders too
     when ``recursive``) as a stream of messages."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob).option("maxFileAge", ANY_AGE)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:

@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def write_json_snapshot(values: DataFrame, report_dir: str, snapshot_id: int) -> str:
     """Write a one-column ``value`` frame as a JSON-lines snapshot; returns its folder.
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.session import new_run_dir
 from tillstream.sources import sinks
-from tillstream.sources.feed import read_landed_feed
+from tillstream.sources.feed import read_topic_table
 from tillstream.streaming import ingest as sing
 from tillstream.streaming import reports
 
@@ -63,6 +63,7 @@ def start_feed_reports(spark: SparkSession, feed_stream: DataFrame, root: str,
                        trigger: dict | None = None) -> list[StreamingQuery]:
     """Start ingestion and the three reports; they run until stopped."""
     layout = FeedLayout(root)
+    sinks.make_folder(spark, layout.landing)  # the reports read it before the first batch has landed
     return [start_ingest(feed_stream, layout, trigger), *start_reports(spark, layout, trigger)]
 
 
@@ -83,7 +84,7 @@ def run_feed_reports(spark: SparkSession, warehouse: str) -> DataFrame:
     root = new_run_dir(spark, "feed_reports")
     layout = FeedLayout(root)
     once = {"availableNow": True}
-    start_ingest(read_landed_feed(spark, warehouse, file_glob="pos_feed.parquet"), layout, once).awaitTermination()
+    start_ingest(read_topic_table(spark, warehouse), layout, once).awaitTermination()
     for q in start_reports(spark, layout, once):
         q.awaitTermination()
     return latest_snapshots(spark, root)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.operators import ingest as ing
 from tillstream.operators.ingest import LINE_KEY, MESSAGE_KEY
 from tillstream.plans.ingest import checked_drop_lines
+from tillstream.sources.feed import ANY_AGE
 from tillstream.sources.sinks import path_exists
 
 
@@ -45,7 +46,7 @@ def new_messages(batch: DataFrame, landing_dir: str) -> DataFrame:
         part = F.col("partition").isNull() if r["partition"] is None else F.col("partition") == r["partition"]
         cond = part & F.col("offset").between(r["lo"], r["hi"])
         in_batch = cond if in_batch is None else in_batch | cond
-    landed = spark.read.parquet(landing_dir).where(in_batch).select(*MESSAGE_KEY)
+    landed = spark.read.schema(ing.FEED_LANDING_SCHEMA).parquet(landing_dir).where(in_batch).select(*MESSAGE_KEY)
     return fresh.join(landed, MESSAGE_KEY, "left_anti")
 
 
@@ -75,7 +76,7 @@ def read_landed_quarantine(spark: SparkSession, landing_dir: str, keys=MESSAGE_K
 
 def stream_landed_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Valid transactions as they land, as a stream (each landed file is read once)."""
-    landed = spark.readStream.schema(ing.FEED_LANDING_SCHEMA).parquet(landing_dir)
+    landed = spark.readStream.schema(ing.FEED_LANDING_SCHEMA).option("maxFileAge", ANY_AGE).parquet(landing_dir)
     return ing.landed_transactions(landed, MESSAGE_KEY)
 
 

@@ -16,21 +16,17 @@ from tillstream.plans.shooting_stars import read_shooting_stars_json
 from tillstream.session import new_run_dir
 from tillstream.sources import sinks
 from tillstream.sources.drops import stream_drop_folder
-from tillstream.sources.feed import read_landed_feed
+from tillstream.sources.feed import read_topic_table
 from tillstream.streaming import ingest as sing
 from tillstream.streaming import reports
 
 RUN_ONCE = {"availableNow": True}
 
 
-def _feed_stream(spark: SparkSession, warehouse: str) -> DataFrame:
-    return read_landed_feed(spark, warehouse, file_glob="pos_feed.parquet")
-
-
 def land_feed_stream(spark: SparkSession, warehouse: str, run_dir: str) -> str:
     """Run the topic ingestion to completion; returns the landing folder."""
     landing = f"{run_dir}/landing"
-    q = sing.start_feed_ingest(_feed_stream(spark, warehouse), landing, f"{run_dir}/checkpoints/ingest", RUN_ONCE)
+    q = sing.start_feed_ingest(read_topic_table(spark, warehouse), landing, f"{run_dir}/checkpoints/ingest", RUN_ONCE)
     q.awaitTermination()
     return landing
 
