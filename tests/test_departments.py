@@ -7,7 +7,7 @@ from tillstream.operators import departments as dep
 from tillstream.plans import lagging
 
 
-def _sales(spark, entries):
+def _takings(spark, entries):
     """entries: (department, hour offset, amount)."""
     return tx_rows(spark, [{"department": d, "order_time": at_hour(BASE_HOUR + h, 5), "amount": a}
                            for d, h, a in entries])
@@ -23,7 +23,7 @@ def test_sums_keep_three_latest_hours_per_department(spark):
             minute, second = (5, 10) if k < 5 else (10, 45)
             rows.append({"department": d, "order_time": at_hour(BASE_HOUR + h, minute, second), "amount": a,
                          "id": "same-id"})
-    recent = dep.recent_hours(dep.hourly_sales(tx_rows(spark, rows)))
+    recent = dep.recent_hours(dep.hourly_takings(tx_rows(spark, rows)))
     got = {(r.department, r.epoch_hour - BASE_HOUR): r.amount for r in recent.collect()}
     assert got == {("94", 1): 125, ("94", 2): 55, ("94", 3): 125,
                    ("83", 1): 345, ("83", 2): 155, ("83", 3): 345}
@@ -32,22 +32,22 @@ def test_sums_keep_three_latest_hours_per_department(spark):
 def test_one_department_hour_sums_across_stores(spark):
     tx = tx_rows(spark, [{"store_number": "1", "order_time": at_hour(BASE_HOUR), "amount": "2.5"},
                          {"store_number": "2", "order_time": at_hour(BASE_HOUR, 30), "amount": "-1.25"}])
-    rows = dep.hourly_sales(tx).collect()
+    rows = dep.hourly_takings(tx).collect()
     assert [(r.department, r.epoch_hour, r.amount) for r in rows] == [("94", BASE_HOUR, Decimal("1.2500"))]
 
 
 def test_ranking_numbers_departments_from_zero(spark):
-    sales = _sales(spark, [("94", 0, 10000), ("83", 0, 8000), ("94", 1, 12000), ("83", 1, 7000),
+    takings = _takings(spark, [("94", 0, 10000), ("83", 0, 8000), ("94", 1, 12000), ("83", 1, 7000),
                            ("44", 1, 9000), ("83", 2, 9000), ("44", 2, 7000)])
-    ranked = dep.rank_within_hour(dep.hourly_sales(sales)).collect()
+    ranked = dep.rank_within_hour(dep.hourly_takings(takings)).collect()
     got = sorted((r.epoch_hour - BASE_HOUR, r.rank, r.department) for r in ranked)
     assert got == [(0, 0, "94"), (0, 1, "83"), (1, 0, "94"), (1, 1, "44"), (1, 2, "83"),
                    (2, 0, "83"), (2, 1, "44")]
 
 
 def test_equal_amounts_rank_by_code_point_with_null_last(spark):
-    sales = _sales(spark, [("9", 0, 5), ("10", 0, 5), (None, 0, 5), (" 94", 0, 5)])
-    ranked = dep.rank_within_hour(dep.hourly_sales(sales)).orderBy("rank").collect()
+    takings = _takings(spark, [("9", 0, 5), ("10", 0, 5), (None, 0, 5), (" 94", 0, 5)])
+    ranked = dep.rank_within_hour(dep.hourly_takings(takings)).orderBy("rank").collect()
     assert [r.department for r in ranked] == [" 94", "10", "9", None]
 
 
@@ -65,9 +65,9 @@ def test_worsening_filter_checks_every_pair(spark):
 def test_trimming_happens_before_ranking_and_late_hours(spark):
     # Department 1 sells at hours 1, 5, 9 and then late at hour 0 and 3.
     base = [("1", 1, 10), ("1", 5, 10), ("1", 9, 10)]
-    late_old = dep.recent_hours(dep.hourly_sales(_sales(spark, base + [("1", 0, 99)]))).collect()
+    late_old = dep.recent_hours(dep.hourly_takings(_takings(spark, base + [("1", 0, 99)]))).collect()
     assert sorted(r.epoch_hour - BASE_HOUR for r in late_old) == [1, 5, 9]
-    late_mid = dep.recent_hours(dep.hourly_sales(_sales(spark, base + [("1", 3, 99)]))).collect()
+    late_mid = dep.recent_hours(dep.hourly_takings(_takings(spark, base + [("1", 3, 99)]))).collect()
     assert sorted(r.epoch_hour - BASE_HOUR for r in late_mid) == [3, 5, 9]
 
 
@@ -78,14 +78,14 @@ def test_lagging_report_and_quiet_department_keeps_old_rank(spark):
                ("A", 1, 50), ("B", 1, 100), ("C", 1, 10),
                ("A", 2, 10), ("B", 2, 100), ("C", 2, 50),
                ("C", 3, 1), ("C", 4, 1)]
-    report = lagging.lagging_departments(_sales(spark, entries)).collect()
+    report = lagging.lagging_departments(_takings(spark, entries)).collect()
     got = {r.department: [(x.epoch_hour - BASE_HOUR, x.rank) for x in r.ranks] for r in report}
     assert got == {"A": [(0, 0), (1, 1), (2, 2)]}
 
 
 def test_json_export_round_trips(spark):
     entries = [("A", 0, 100), ("B", 0, 50), ("A", 1, 50), ("B", 1, 100), ("A", 2, 10), ("B", 2, 100), ("C", 2, 50)]
-    report = lagging.lagging_departments(_sales(spark, entries))
+    report = lagging.lagging_departments(_takings(spark, entries))
     values = lagging.lagging_departments_json(report)
     line = values.first().value
     assert '"hour":"%d hours"' % BASE_HOUR in line
@@ -96,16 +96,16 @@ def test_json_export_round_trips(spark):
 def test_null_department_is_a_department_of_its_own(spark):
     # Null ranks 0, 1, 2; "A" ranks 1, 0, 1; "B" has one hour.
     entries = [(None, 0, 5), ("A", 0, 2), (None, 1, 2), ("A", 1, 3), (None, 2, 1), ("A", 2, 2), ("B", 2, 3)]
-    report = lagging.lagging_departments(_sales(spark, entries)).collect()
+    report = lagging.lagging_departments(_takings(spark, entries)).collect()
     assert [(r.department, [x.rank for x in r.ranks]) for r in report] == [(None, [0, 1, 2])]
-    json_line = lagging.lagging_departments_json(lagging.lagging_departments(_sales(spark, entries))).first().value
+    json_line = lagging.lagging_departments_json(lagging.lagging_departments(_takings(spark, entries))).first().value
     assert json_line.startswith('{"department":null')
 
 
 def test_history_matches_report_recomputed_at_every_hour(spark):
     entries = [("A", 0, 100), ("B", 0, 50), ("C", 0, 70), ("A", 1, 50), ("B", 1, 100), ("A", 2, 10),
                ("B", 2, 100), ("C", 2, 60), ("C", 3, 1), ("A", 4, 5), ("B", 5, 7), ("C", 6, 90), ("A", 6, 1)]
-    tx = _sales(spark, entries)
+    tx = _takings(spark, entries)
     history = lagging.lagging_departments_history(tx).collect()
     got = {(r.as_of_hour, r.department): [(x.epoch_hour, x.rank) for x in r.ranks] for r in history}
     expected = {}

@@ -3,7 +3,7 @@
     python -m tillstream list
     python -m tillstream report lagging_departments --warehouse /data/pos --show 20
     python -m tillstream report shooting_stars --warehouse /data/pos --out /data/out/stars
-    python -m tillstream live --bootstrap-servers broker:9092 --topic pos-sales --root /shared/pos-live
+    python -m tillstream live --bootstrap-servers broker:9092 --topic pos-takings --root /shared/pos-live
     python -m tillstream drops --folder /landing --root /shared/pos-drops
 """
 
@@ -17,7 +17,7 @@ from tillstream.session import build_session
 # Batch reports by name; each takes (spark, warehouse folder).
 REPORTS = {
     "lagging_departments": lagging.run_lagging_departments,
-    "department_hourly_sales": lagging.run_department_hourly_sales,
+    "department_hourly_takings": lagging.run_department_hourly_takings,
     "store_lagging_departments": lagging.run_store_lagging_departments,
     "department_recent_hours": lagging.run_department_recent_hours,
     "department_hourly_ranks": lagging.run_department_hourly_ranks,
@@ -26,11 +26,11 @@ REPORTS = {
     "worsening_ranks": lagging.run_worsening_ranks,
     "lagging_departments_history": lagging.run_lagging_departments_history,
     "shooting_stars": shooting_stars.run_shooting_stars,
-    "item_hourly_sales": shooting_stars.run_item_hourly_sales,
+    "item_hourly_takings": shooting_stars.run_item_hourly_takings,
     "item_hourly_filled": shooting_stars.run_item_hourly_filled,
     "item_trailing_share": shooting_stars.run_item_trailing_share,
     "item_share_change": shooting_stars.run_item_share_change,
-    "item_sales_history": shooting_stars.run_item_sales_history,
+    "item_takings_history": shooting_stars.run_item_takings_history,
     "item_history_flatten": shooting_stars.run_item_history_flatten,
     "item_state_gap_fill": shooting_stars.run_item_state_gap_fill,
     "shooting_stars_from_state": shooting_stars.run_shooting_stars_from_state,

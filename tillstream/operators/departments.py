@@ -1,7 +1,7 @@
 """Department operators behind the lagging-departments report.
 
-The report asks which departments' hourly sales rank got strictly worse over
-their latest hours with sales.  Every step after the first aggregate works on
+The report asks which departments' hourly takings rank got strictly worse over
+their latest hours with takings.  Every step after the first aggregate works on
 one row per (department, hour), so the only large shuffle is the partial +
 final sum over the raw line items.
 """
@@ -18,7 +18,7 @@ from tillstream.functions.time import epoch_hour
 RANK_ENTRY = "struct<epoch_hour:bigint,rank:int>"
 
 
-def hourly_sales(tx: DataFrame, scope: Sequence[str] = (), toward_zero: bool = False) -> DataFrame:
+def hourly_takings(tx: DataFrame, scope: Sequence[str] = (), toward_zero: bool = False) -> DataFrame:
     """Sum of amount per (scope..., department, epoch_hour).
 
     With an empty scope all stores are summed together, so departments are
@@ -30,7 +30,7 @@ def hourly_sales(tx: DataFrame, scope: Sequence[str] = (), toward_zero: bool = F
               .groupBy(*keys).agg(F.sum("amount").alias("amount")))
 
 
-def recent_hours(sales: DataFrame, hours: int = 3, scope: Sequence[str] = ()) -> DataFrame:
+def recent_hours(takings: DataFrame, hours: int = 3, scope: Sequence[str] = ()) -> DataFrame:
     """Keep each department's ``hours`` greatest epoch hours (all, if fewer).
 
     The hours need not be adjacent or recent; only their order matters, so the
@@ -38,11 +38,11 @@ def recent_hours(sales: DataFrame, hours: int = 3, scope: Sequence[str] = ()) ->
     filter as a window group limit, pruning rows before the sort.
     """
     w = Window.partitionBy(*scope, "department").orderBy(F.col("epoch_hour").desc())
-    return (sales.withColumn("_n", F.row_number().over(w))
+    return (takings.withColumn("_n", F.row_number().over(w))
                  .where(F.col("_n") <= hours).drop("_n"))
 
 
-def rank_within_hour(sales: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def rank_within_hour(takings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Number the departments of each (scope..., hour) from 0 by descending amount.
 
     Equal amounts go to the smaller department string (null last), so ranks in
@@ -50,7 +50,7 @@ def rank_within_hour(sales: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     w = (Window.partitionBy(*scope, "epoch_hour")
                .orderBy(F.col("amount").desc(), F.col("department").asc_nulls_last()))
-    return sales.withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
+    return takings.withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
 
 
 def rank_history(ranked: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -28,7 +28,7 @@ HISTORY_HOURS = 12
 SHARE_WINDOW = 6
 
 
-def item_hourly_sales(tx: DataFrame, toward_zero: bool = False) -> DataFrame:
+def item_hourly_takings(tx: DataFrame, toward_zero: bool = False) -> DataFrame:
     """Exact sum of amount per (store_number, department, upc, epoch_hour)."""
     return (tx.select(*ITEM, epoch_hour("order_time", toward_zero).alias("epoch_hour"), "amount")
               .groupBy(*ITEM, "epoch_hour").agg(F.sum("amount").alias("amount")))
@@ -48,9 +48,9 @@ def flatten_item_state(state: DataFrame) -> DataFrame:
 def nested_item_history(item_hours: DataFrame) -> DataFrame:
     """Item-hour sums in the saved nested layout: (store_number, department, sales).
 
-    ``sales`` is a list of (upc, hours) with hours sorted.  A (store,
+    ``takings`` is a list of (upc, hours) with hours sorted.  A (store,
     department) pair may span several rows in this layout, so each row holds
-    one item; a row is then bounded by the item's hours with sales, however
+    one item; a row is then bounded by the item's hours with takings, however
     many items a hot store or department has.
     """
     per_item = item_hours.groupBy(*ITEM).agg(
@@ -59,7 +59,7 @@ def nested_item_history(item_hours: DataFrame) -> DataFrame:
                            F.array(F.struct("upc", "hours")).alias("sales"))
 
 
-def item_state_hourly_sales(state: DataFrame) -> DataFrame:
+def item_state_hourly_takings(state: DataFrame) -> DataFrame:
     """Exact sum per item and hour over every entry of the saved histories;
     entries without an hour or an amount are ignored."""
     return (flatten_item_state(state)

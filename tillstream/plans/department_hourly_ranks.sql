@@ -1,10 +1,10 @@
 -- Ranks within each hour among the departments that still keep that hour.
-WITH sales AS (
+WITH takings AS (
     SELECT department, floor((epoch_us(order_time) // 1000) / 3600000)::BIGINT AS epoch_hour, sum(amount)::DECIMAL(28, 4) AS amount
     FROM pos_history
     GROUP BY ALL
 ), recent AS (
-    SELECT * FROM sales
+    SELECT * FROM takings
     QUALIFY row_number() OVER (PARTITION BY department ORDER BY epoch_hour DESC) <= 3
 )
 SELECT epoch_hour, department, amount,

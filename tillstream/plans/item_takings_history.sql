@@ -1,4 +1,4 @@
--- Hourly item sales in the saved nested layout: one row per item with its hours in order.
+-- Hourly item takings in the saved nested layout: one row per item with its hours in order.
 WITH item_hours AS (
     SELECT store_number, department, upc, floor((epoch_us(order_time) // 1000) / 3600000)::BIGINT AS epoch_hour,
            sum(amount)::DECIMAL(28, 4) AS amount

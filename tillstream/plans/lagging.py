@@ -1,6 +1,6 @@
-"""Lagging departments: departments whose hourly sales rank got strictly worse.
+"""Lagging departments: departments whose hourly takings rank got strictly worse.
 
-Per department only its three latest hours with sales are kept; each hour is
+Per department only its three latest hours with takings are kept; each hour is
 then ranked among the departments that still keep it (trimming comes before
 ranking), and a department is reported when its three ranks strictly
 increase in hour order.
@@ -24,8 +24,8 @@ RETAINED_HOURS = 3
 def lagging_departments(tx: DataFrame, scope: Sequence[str] = (), hours: int = RETAINED_HOURS,
                         toward_zero: bool = False) -> DataFrame:
     """(scope..., department, ranks) for departments whose rank worsened each retained hour."""
-    sales = dep.hourly_sales(tx, scope, toward_zero)
-    ranked = dep.rank_within_hour(dep.recent_hours(sales, hours, scope), scope)
+    takings = dep.hourly_takings(tx, scope, toward_zero)
+    ranked = dep.rank_within_hour(dep.recent_hours(takings, hours, scope), scope)
     return lagging_from_ranks(ranked, scope, hours)
 
 
@@ -55,7 +55,7 @@ def read_lagging_departments_json(values: DataFrame) -> DataFrame:
 
 
 def lagging_departments_history(tx: DataFrame, hours: int = RETAINED_HOURS) -> DataFrame:
-    """The report as it stood at the end of every hour with sales.
+    """The report as it stood at the end of every hour with takings.
 
     For a department with hours h1 < ... < hm, its retained set is the same for
     every as-of hour in [hk, hk+1): the up to ``hours`` latest hours ending at
@@ -66,16 +66,16 @@ def lagging_departments_history(tx: DataFrame, hours: int = RETAINED_HOURS) -> D
     # The department-hour table is small; checkpointing it to the shared folder
     # lets the three uses below read it instead of scanning the line items again.
     shared_dir(tx.sparkSession)
-    sales = dep.hourly_sales(tx).checkpoint(eager=True)
+    takings = dep.hourly_takings(tx).checkpoint(eager=True)
     by_dept = Window.partitionBy("department").orderBy("epoch_hour")
-    max_hour = sales.select(F.max("epoch_hour")).scalar()
-    versions = (sales
+    max_hour = takings.select(F.max("epoch_hour")).scalar()
+    versions = (takings
                 .withColumn("kept", F.collect_list(F.struct("epoch_hour", "amount"))
                             .over(by_dept.rowsBetween(-(hours - 1), 0)))
                 .withColumn("valid_to", F.coalesce(F.lead("epoch_hour").over(by_dept) - 1, max_hour))
                 .select("department", "kept",
                         F.explode(F.sequence("epoch_hour", "valid_to")).alias("as_of_hour")))
-    as_of = sales.select(F.col("epoch_hour").alias("as_of_hour")).distinct()
+    as_of = takings.select(F.col("epoch_hour").alias("as_of_hour")).distinct()
     kept = (versions.join(as_of, "as_of_hour")
                     .select("as_of_hour", "department", F.inline("kept")))
     ranked = dep.rank_within_hour(kept, scope=["as_of_hour"])
@@ -93,31 +93,31 @@ def run_store_lagging_departments(spark: SparkSession, warehouse: str) -> DataFr
     return lagging_departments(tables.transactions(spark, warehouse), scope=["store_number"])
 
 
-def run_department_hourly_sales(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Chain-wide sales per department and hour, every store summed."""
-    return dep.hourly_sales(tables.transactions(spark, warehouse))
+def run_department_hourly_takings(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Chain-wide takings per department and hour, every store summed."""
+    return dep.hourly_takings(tables.transactions(spark, warehouse))
 
 
 def run_department_recent_hours(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Each department's three latest hours with sales and their chain-wide totals."""
-    return dep.recent_hours(dep.hourly_sales(tables.transactions(spark, warehouse)), RETAINED_HOURS)
+    """Each department's three latest hours with takings and their chain-wide totals."""
+    return dep.recent_hours(dep.hourly_takings(tables.transactions(spark, warehouse)), RETAINED_HOURS)
 
 
 def run_department_hourly_ranks(spark: SparkSession, warehouse: str) -> DataFrame:
     """Ranks within each hour among the departments that still keep that hour."""
-    recent = dep.recent_hours(dep.hourly_sales(tables.transactions(spark, warehouse)), RETAINED_HOURS)
+    recent = dep.recent_hours(dep.hourly_takings(tables.transactions(spark, warehouse)), RETAINED_HOURS)
     return dep.rank_within_hour(recent).select("epoch_hour", "department", "amount", "rank")
 
 
 def run_department_rank_history(spark: SparkSession, warehouse: str) -> DataFrame:
-    recent = dep.recent_hours(dep.hourly_sales(tables.transactions(spark, warehouse)), RETAINED_HOURS)
+    recent = dep.recent_hours(dep.hourly_takings(tables.transactions(spark, warehouse)), RETAINED_HOURS)
     return dep.rank_history(dep.rank_within_hour(recent))
 
 
 def run_department_hour_leaderboard(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Every department with sales in an hour, ranked chain-wide, with no trimming."""
-    sales = dep.hourly_sales(tables.transactions(spark, warehouse))
-    return dep.rank_within_hour(sales).select("epoch_hour", "department", "amount", "rank")
+    """Every department with takings in an hour, ranked chain-wide, with no trimming."""
+    takings = dep.hourly_takings(tables.transactions(spark, warehouse))
+    return dep.rank_within_hour(takings).select("epoch_hour", "department", "amount", "rank")
 
 
 def run_worsening_ranks(spark: SparkSession, warehouse: str) -> DataFrame:

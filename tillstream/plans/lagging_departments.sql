@@ -1,13 +1,13 @@
--- Departments whose chain-wide hourly sales rank strictly worsened over their
--- three latest hours with sales (trim to three hours first, then rank).
-WITH sales AS (
+-- Departments whose chain-wide hourly takings rank strictly worsened over their
+-- three latest hours with takings (trim to three hours first, then rank).
+WITH takings AS (
     SELECT department,
            floor((epoch_us(order_time) // 1000) / 3600000)::BIGINT AS epoch_hour,
            sum(amount) AS amount
     FROM pos_history
     GROUP BY ALL
 ), recent AS (
-    SELECT * FROM sales
+    SELECT * FROM takings
     QUALIFY row_number() OVER (PARTITION BY department ORDER BY epoch_hour DESC) <= 3
 ), ranked AS (
     SELECT *,

@@ -21,7 +21,7 @@ REPORT_COLUMNS = ["store_number", "department", "epoch_hour", "upc", "share_chan
 
 def shooting_stars(tx: DataFrame, toward_zero: bool = False) -> DataFrame:
     """(store_number, department, epoch_hour, upc, share_change) from line items."""
-    return items.shooting_stars_from_item_hours(items.item_hourly_sales(tx, toward_zero)).select(*REPORT_COLUMNS)
+    return items.shooting_stars_from_item_hours(items.item_hourly_takings(tx, toward_zero)).select(*REPORT_COLUMNS)
 
 
 def shooting_stars_json(report: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def read_shooting_stars_json(values: DataFrame) -> DataFrame:
 
 
 def shooting_stars_history(tx: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
-    """The report as it stood at the end of every hour with sales.
+    """The report as it stood at the end of every hour with takings.
 
     An item's latest hour at as-of hour H is its greatest own hour <= H, so its
     changes are those of one version per own hour L, valid for every as-of
@@ -62,7 +62,7 @@ def shooting_stars_history(tx: DataFrame, hours: int = HISTORY_HOURS) -> DataFra
     shared_dir(tx.sparkSession)
     # Item-hours are far fewer than line items; checkpointing them lets the
     # three uses below read them instead of scanning the line items again.
-    item_hours = items.item_hourly_sales(tx).checkpoint(eager=True)
+    item_hours = items.item_hourly_takings(tx).checkpoint(eager=True)
     max_hour = item_hours.select(F.max("epoch_hour")).scalar()
     by_item = Window.partitionBy(*ITEM).orderBy("epoch_hour")
     zero = F.lit(0).cast(item_hours.schema["amount"].dataType)
@@ -111,13 +111,13 @@ def run_shooting_stars(spark: SparkSession, warehouse: str) -> DataFrame:
     return shooting_stars(tables.transactions(spark, warehouse))
 
 
-def run_item_hourly_sales(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Exact sales per store, department, item and hour."""
-    return items.item_hourly_sales(tables.transactions(spark, warehouse))
+def run_item_hourly_takings(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Exact takings per store, department, item and hour."""
+    return items.item_hourly_takings(tables.transactions(spark, warehouse))
 
 
 def _per_item(spark: SparkSession, warehouse: str) -> DataFrame:
-    return items.last_hours(items.item_hourly_sales(tables.transactions(spark, warehouse)))
+    return items.last_hours(items.item_hourly_takings(tables.transactions(spark, warehouse)))
 
 
 def run_item_hourly_filled(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -139,21 +139,21 @@ def run_item_history_flatten(spark: SparkSession, warehouse: str) -> DataFrame:
     return items.flatten_item_state(tables.item_state(spark, warehouse))
 
 
-def run_item_sales_history(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Hourly item sales of the line items, in the saved nested history layout."""
-    return items.nested_item_history(items.item_hourly_sales(tables.transactions(spark, warehouse)))
+def run_item_takings_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Hourly item takings of the line items, in the saved nested history layout."""
+    return items.nested_item_history(items.item_hourly_takings(tables.transactions(spark, warehouse)))
 
 
 def run_item_state_gap_fill(spark: SparkSession, warehouse: str) -> DataFrame:
     """Twelve hourly amounts per item from the saved histories."""
-    sums = items.item_state_hourly_sales(tables.item_state(spark, warehouse))
+    sums = items.item_state_hourly_takings(tables.item_state(spark, warehouse))
     filled = items.filled_hours(items.last_hours(sums))
     return filled.withColumn("amount", F.col("amount").cast("decimal(38,4)"))
 
 
 def run_shooting_stars_from_state(spark: SparkSession, warehouse: str) -> DataFrame:
     """The report computed from the saved item histories instead of line items."""
-    sums = items.item_state_hourly_sales(tables.item_state(spark, warehouse))
+    sums = items.item_state_hourly_takings(tables.item_state(spark, warehouse))
     return items.shooting_stars_from_item_hours(sums).select(*REPORT_COLUMNS)
 
 

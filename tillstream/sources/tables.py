@@ -64,7 +64,7 @@ def drop_lines(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def item_state(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Saved nested hourly item sales per store and department."""
+    """Saved nested hourly item takings per store and department."""
     return read_table(spark, warehouse, "item_state")
 
 

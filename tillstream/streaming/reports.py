@@ -45,7 +45,7 @@ def lagging_snapshot(totals: DataFrame) -> DataFrame:
 def start_lagging_departments(tx_stream: DataFrame, report_dir: str, checkpoint_dir: str,
                               trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
     """Department-hour totals in state; each trigger writes the lagging-departments snapshot."""
-    totals = dep.hourly_sales(tx_stream, toward_zero=True)
+    totals = dep.hourly_takings(tx_stream, toward_zero=True)
 
     def finish(batch: DataFrame, batch_id: int) -> None:
         sinks.write_json_snapshot(lagging_departments_json(lagging_snapshot(batch)), report_dir, batch_id)
@@ -60,7 +60,7 @@ def stars_snapshot(item_totals: DataFrame) -> DataFrame:
 def start_shooting_stars(tx_stream: DataFrame, report_dir: str, checkpoint_dir: str,
                          trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
     """Item-hour totals in state, never evicted; each trigger writes the shooting-stars snapshot."""
-    totals = items.item_hourly_sales(tx_stream, toward_zero=True)
+    totals = items.item_hourly_takings(tx_stream, toward_zero=True)
 
     def finish(batch: DataFrame, batch_id: int) -> None:
         sinks.write_json_snapshot(shooting_stars_json(stars_snapshot(batch)), report_dir, batch_id)
