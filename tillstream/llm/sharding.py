@@ -8,8 +8,6 @@ and a group larger than a shard is spread over several.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
