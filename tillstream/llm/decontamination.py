@@ -12,6 +12,7 @@ sent to all executors; a larger benchmark only lets more windows through to the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,9 @@ def _hash_words(words: list[str]) -> np.ndarray:
     return span_hashes(data, np.concatenate([[0], ends[:-1]]), ends)
 
 
-_UNIT_HASHES = np.sort(_hash_words(UNITS))
+@cache
+def _unit_hashes() -> np.ndarray:
+    return np.sort(_hash_words(UNITS))
 
 
 def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,7 +82,8 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     begins = np.ones(len(starts), dtype=bool)
     begins[1:] = _IS_STOP[last[:-1]] | (owners[1:] != owners[:-1]) | (data[raw_start[1:] - 1] == 10)
     name = _IS_UPPER[data[starts]] & ~_IS_UPPER[second] & ~begins & ~number
-    found = _UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, values), len(_UNIT_HASHES) - 1)] == values
+    units = _unit_hashes()
+    found = units[np.minimum(np.searchsorted(units, values), len(units) - 1)] == values
     unit = np.zeros(len(starts), dtype=bool)
     unit[1:] = found[1:] & number[:-1] & (owners[1:] == owners[:-1])
     template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, values)))

@@ -206,7 +206,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         for size in (2, 3) for chosen in combinations(range(BANDS), size)])
     finer = (mixed.where(F.col("n") > SMALL_BUCKET).dropDuplicates(["id"])
              .select("id", "crowd", F.explode(several).alias("key")))
-    rest = compared.union(led(finer)).distinct().join(tried, ["a", "b"], "left_anti")
+    rest = stored(compared.union(led(finer)).distinct().join(tried, ["a", "b"], "left_anti"), "near_duplicates")
     links = links.union(verified(rest))
     roots = connected_components(links)
     degrees = (links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node")))

@@ -7,6 +7,7 @@ groups of texts of about ``GROUP_BYTES``, so that memory follows the longest tex
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_POWERS = _powers(_BASE, GROUP_BYTES + 1)
-_INVERSES = _powers(pow(_BASE, -1, 2**64), GROUP_BYTES + 1)
+@cache
+def _group_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse for one group; only processes that hash words build them."""
+    return _powers(_BASE, GROUP_BYTES + 1), _powers(pow(_BASE, -1, 2**64), GROUP_BYTES + 1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -83,9 +86,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         base = int(starts[at])
         upto = max(int(np.searchsorted(ends, base + GROUP_BYTES, side="right")), at + 1)
         size = int(ends[upto - 1]) - base
-        powers, inverses = _POWERS, _INVERSES
+        powers, inverses = _group_powers()
         if size > GROUP_BYTES:  # one span longer than a group
-            powers, inverses = _powers(_BASE, size + 1), _POWERS[:1]
+            powers, inverses = _powers(_BASE, size + 1), powers[:1]
         sums = np.zeros(size + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[data[base:base + size]] * powers[:size], out=sums[1:])
         s, e = starts[at:upto] - base, ends[at:upto] - base
