@@ -41,7 +41,7 @@ def test_late_scan_erases_a_gap(spark):
 def test_repeated_times_give_no_gap_and_count_in_activity(spark):
     tx = _scans(spark, [("1", "7", 0), ("1", "7", 0), ("1", "7", 5_000)])
     assert plans.register_idle_gaps(tx).count() == 0
-    activity = reg.scan_lists(reg.scan_counts(tx)).collect()
+    activity = reg.scan_lists(tx).collect()
     assert [int(t.timestamp() * 1000) - T0 for t in activity[0].scan_times] == [0, 0, 5_000]
 
 
@@ -64,7 +64,7 @@ def _brute_force(entries):
     return gaps, sessions
 
 
-def test_gaps_and_sessions_match_brute_force_across_hour_buckets(spark):
+def test_gaps_and_sessions_match_brute_force_across_slots(spark):
     # Made-up scans: a hot register with long quiet spells, several small ones, and null keys.
     rnd = random.Random(7)
     entries = []
@@ -85,7 +85,7 @@ def test_gaps_and_sessions_match_brute_force_across_hour_buckets(spark):
                 for r in plans.register_idle_gaps(tx).collect()}
     assert got_gaps == expected_gaps
     got_sessions = {(r.store_number, r.register, ms(r.session_start), ms(r.session_end), r.scans)
-                    for r in reg.sessions(reg.with_previous_scan(reg.scan_counts(tx))).collect()}
+                    for r in plans.register_sessions(tx).collect()}
     assert got_sessions == expected_sessions
     per_register = {}
     for s, r, *_ in expected_sessions:
@@ -121,3 +121,9 @@ def test_idle_summary_and_percentiles(spark):
     pct = {r.store_number: r for r in plans.store_idle_gap_percentiles(tx).collect()}
     assert set(pct) == {"1"}
     assert (pct["1"].gaps, pct["1"].p50_ms, pct["1"].p99_ms) == (2, 700_000, 1_300_000)
+
+
+def test_line_items_are_scanned_once(spark, data_root):
+    for run in (plans.run_register_status, plans.run_register_sessions, plans.run_register_idle_summary):
+        plan = run(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1

@@ -93,7 +93,7 @@ def test_live_reports_equal_batch_reports_with_late_files(spark, warehouse, tmp_
     assert not diff(registers.read_register_status_json(status).collect(),
                     registers.register_status(tx_batch).collect())
     live_sessions = reports.read_sessions_json(sinks.read_latest_snapshot(spark, sessions_dir))
-    batch_sessions = registers.reg.sessions(registers.reg.with_previous_scan(registers.reg.scan_counts(tx_batch)))
+    batch_sessions = registers.register_sessions(tx_batch)
     assert not diff(live_sessions.collect(), batch_sessions.collect())
 
 
@@ -140,7 +140,7 @@ def test_fan_out_reports_equal_batch_reports(spark, warehouse):
     assert not diff(registers.read_register_status_json(report("register_status")).collect(),
                     registers.register_status(tx).collect())
     assert report("register_sessions").count() == \
-        registers.reg.sessions(registers.reg.with_previous_scan(registers.reg.scan_counts(tx))).count()
+        registers.register_sessions(tx).count()
 
 
 def test_live_reports_start_on_an_empty_root(spark, data_root, tmp_path):

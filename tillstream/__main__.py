@@ -37,6 +37,7 @@ REPORTS = {
     "shooting_stars_history": shooting_stars.run_shooting_stars_history,
     "register_status": registers.run_register_status,
     "register_activity": registers.run_register_activity,
+    "register_activity_by_day": registers.run_register_activity_by_day,
     "register_idle_gaps": registers.run_register_idle_gaps,
     "register_transitions": registers.run_register_transitions,
     "register_sessions": registers.run_register_sessions,

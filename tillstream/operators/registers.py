@@ -4,13 +4,10 @@ A register is (store_number, register); null is a value of its own.  A gap is
 a pair of consecutive scan times more than ten minutes apart; exactly ten
 minutes is still active.
 
-Skew: one register may carry a large share of all rows, so no step sorts a
-whole register in one task.  Scans are first reduced to distinct times with a
-row count (map-side partial aggregation), then each time finds the previous
-scan within its (register, hour bucket) window.  The first scan of a bucket
-takes the last scan of the register's previous non-empty bucket from a small
-per-bucket summary (one row per register and hour), joined back on the
-bucket key.
+Scans are first reduced to ten-minute slots with their first and last scan.
+No gap fits inside a slot, so gaps and sessions follow from the slots alone.
+A register has at most 144 slots a day however many scans it carries, and the
+reduction starts before the shuffle, so a hot register is no burden.
 """
 
 from __future__ import annotations
@@ -18,91 +15,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.time import epoch_hour, epoch_millis
+from tillstream.functions.time import epoch_millis
 
 REGISTER = ["store_number", "register"]
 IDLE_MS = 600_000
-# Null-free form of the register key: null is a register value of its own, so
-# each key part becomes (text or '', is-null flag).  Windows, aggregates and
-# joins all partition by these columns, so one hash partitioning serves them
-# all and joins need no null-safe rewrite (which would shuffle again).
-KEY = ["_store", "_store_null", "_register", "_register_null"]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where null matches null (null is a register value)."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+def scan_slots(tx: DataFrame) -> DataFrame:
+    """Per register and ten-minute slot: first and last scan time and number of rows.
 
+    Also a streaming aggregate: a late scan only changes its own slot.
+    """
+    ms = epoch_millis("order_time")
+    slot = (ms - F.pmod(ms, F.lit(IDLE_MS).cast("long"))).alias("slot")
+    return (tx.groupBy(*REGISTER, slot)
+              .agg(F.min("order_time").alias("first_scan"), F.max("order_time").alias("last_scan"),
+                   F.count(F.lit(1)).alias("scans")))
 
-def _register_columns() -> list:
-    """store_number and register rebuilt from the null-free key."""
-    return [F.when(~F.col("_store_null"), F.col("_store")).alias("store_number"),
-            F.when(~F.col("_register_null"), F.col("_register")).alias("register")]
 
+def with_idle_time(slots: DataFrame) -> DataFrame:
+    """Add ``idle_from``, the register's last scan before the slot, and ``idle_ms``, the time since then;
+    both are null unless that is a gap."""
+    before = F.lag("last_scan").over(Window.partitionBy(*REGISTER).orderBy("slot"))
+    idle_ms = epoch_millis("first_scan") - epoch_millis("idle_from")
+    return (slots.withColumn("idle_from", before)
+                 .withColumn("idle_ms", F.when(idle_ms > IDLE_MS, idle_ms))
+                 .withColumn("idle_from", F.when(F.col("idle_ms").isNotNull(), F.col("idle_from"))))
 
-def scan_counts(tx: DataFrame) -> DataFrame:
-    """Distinct scan times per register with how many rows share each time.
 
-    Items of one order share its time, so this also shrinks the data several
-    times before any shuffle of whole registers.
-    """
-    keys = [F.coalesce("store_number", F.lit("")).alias("_store"), F.col("store_number").isNull().alias("_store_null"),
-            F.coalesce("register", F.lit("")).alias("_register"), F.col("register").isNull().alias("_register_null")]
-    return (tx.select(*keys, *REGISTER, "order_time", epoch_millis("order_time").alias("t_ms"),
-                      epoch_hour("order_time").alias("bucket"))
-              .groupBy(*KEY, "bucket", "t_ms", "order_time")
-              .agg(F.count(F.lit(1)).alias("scans"))
-              .select(*KEY, *_register_columns(), "bucket", "t_ms", "order_time", "scans"))
-
-
-def with_previous_scan(scans: DataFrame) -> DataFrame:
-    """Add ``prev_ms``: the register's previous distinct scan time, null for its first."""
-    in_bucket = Window.partitionBy(*KEY, "bucket").orderBy("t_ms")
-    local = scans.withColumn("prev_ms", F.lag("t_ms").over(in_bucket))
-    summary = local.groupBy(*KEY, "bucket").agg(F.max("t_ms").alias("last_ms"))
-    by_register = Window.partitionBy(*KEY).orderBy("bucket")
-    carried = summary.select(*KEY, "bucket", F.lag("last_ms").over(by_register).alias("carried_ms"))
-    joined = local.join(carried, [*KEY, "bucket"])
-    return joined.withColumn("prev_ms", F.coalesce("prev_ms", "carried_ms")).drop("carried_ms")
-
-
-def idle_gaps(scans_with_prev: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+def idle_gaps(slots: DataFrame) -> DataFrame:
     """One row per gap: idle_from (the earlier scan), idle_to (the later), idle_ms."""
-    gaps = scans_with_prev.where(F.col("t_ms") - F.col("prev_ms") > idle_ms)
-    return gaps.select(*REGISTER,
-                       F.timestamp_millis("prev_ms").alias("idle_from"),
-                       F.col("order_time").alias("idle_to"),
-                       (F.col("t_ms") - F.col("prev_ms")).alias("idle_ms"))
+    return (with_idle_time(slots).where(F.col("idle_ms").isNotNull())
+            .select(*REGISTER, "idle_from", F.col("first_scan").alias("idle_to"), "idle_ms"))
 
 
-def sessions(scans_with_prev: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
-    """One row per run of scans at most ``idle_ms`` apart: start, end, scans.
-
-    Each scan time belongs to the session that starts at the latest session
-    start at or before it.  Within a bucket that is a running max; a bucket
-    with no start of its own continues the latest start of earlier buckets,
-    carried through the per-bucket summary as before.
-    """
-    s = scans_with_prev.withColumn(
-        "start_ms", F.when(F.col("prev_ms").isNull() | (F.col("t_ms") - F.col("prev_ms") > idle_ms),
-                           F.col("t_ms")))
-    in_bucket = (Window.partitionBy(*KEY, "bucket").orderBy("t_ms")
-                       .rowsBetween(Window.unboundedPreceding, 0))
-    s = s.withColumn("start_ms", F.max("start_ms").over(in_bucket))
-    summary = s.groupBy(*KEY, "bucket").agg(F.max("start_ms").alias("bucket_start"))
-    by_register = Window.partitionBy(*KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*KEY, "bucket", F.max("bucket_start").over(by_register).alias("carried_start"))
-    labelled = s.join(carried, [*KEY, "bucket"]).withColumn("session_ms", F.coalesce("start_ms", "carried_start"))
-    return (labelled.groupBy(*KEY, "session_ms")
-                    .agg(F.min("order_time").alias("session_start"), F.max("order_time").alias("session_end"),
-                         F.sum("scans").alias("scans"))
-                    .select(*_register_columns(), "session_start", "session_end", "scans"))
+def sessions(slots: DataFrame) -> DataFrame:
+    """One row per run of scans at most ten minutes apart: start, end, scans."""
+    by_register = Window.partitionBy(*REGISTER).orderBy("slot")
+    gaps_before = F.count("idle_ms").over(by_register.rowsBetween(Window.unboundedPreceding, 0))
+    return (with_idle_time(slots).withColumn("session", gaps_before)
+            .groupBy(*REGISTER, "session")
+            .agg(F.min("first_scan").alias("session_start"), F.max("last_scan").alias("session_end"),
+                 F.sum("scans").alias("scans"))
+            .drop("session"))
 
 
 def transitions(gaps: DataFrame) -> DataFrame:
@@ -115,31 +70,31 @@ def transitions(gaps: DataFrame) -> DataFrame:
     return entries.select(*REGISTER, (F.row_number().over(w) - 1).cast("int").alias("seq"), "time", "active")
 
 
-def status_lists(registers: DataFrame, gaps: DataFrame) -> DataFrame:
+def status_lists(slots: DataFrame) -> DataFrame:
     """One row per register with its ordered list of (time, active) entries.
 
     Gaps are sorted as whole (idle_from, idle_to) pairs and then expanded, so
     a lone scan between two gaps gives (t, true) before (t, false).  The list
     is bounded by the number of ten-minute idle periods, not by the scans.
     """
-    per_register = gaps.groupBy(*REGISTER).agg(
-        F.sort_array(F.collect_list(F.struct("idle_from", "idle_to"))).alias("_gaps"))
-    state = F.flatten(F.transform("_gaps", lambda g: F.array(
+    gap = F.when(F.col("idle_ms").isNotNull(), F.struct("idle_from", F.col("first_scan").alias("idle_to")))
+    per_register = with_idle_time(slots).groupBy(*REGISTER).agg(F.sort_array(F.collect_list(gap)).alias("_gaps"))
+    return per_register.select(*REGISTER, F.flatten(F.transform("_gaps", lambda g: F.array(
         F.struct(g["idle_from"].alias("time"), F.lit(False).alias("active")),
-        F.struct(g["idle_to"].alias("time"), F.lit(True).alias("active")))))
-    with_state = _null_safe_join(registers, per_register.select(*REGISTER, state.alias("state")),
-                                 REGISTER, "left")
-    empty = F.array().cast("array<struct<time:timestamp,active:boolean>>")
-    return with_state.select(*REGISTER, F.coalesce("state", empty).alias("state"))
+        F.struct(g["idle_to"].alias("time"), F.lit(True).alias("active"))))).alias("state"))
 
 
-def scan_lists(scans: DataFrame) -> DataFrame:
+def scan_lists(tx: DataFrame, by_day: bool = False) -> DataFrame:
     """Every scan time of each register in ascending order, repeats kept.
 
     Built from (time, count) pairs so only distinct times are collected before
-    the repeats are expanded.  The list holds every row of the register.
+    the repeats are expanded.  With ``by_day`` there is one list per UTC
+    ``day``, which bounds the rows; else a row holds the register's whole history.
     """
-    per_register = scans.groupBy(*REGISTER).agg(
-        F.sort_array(F.collect_list(F.struct("order_time", "scans"))).alias("_times"))
-    return per_register.select(*REGISTER, F.flatten(F.transform(
+    keys = [*REGISTER, "day"] if by_day else REGISTER
+    day = [F.to_date("order_time").alias("day")] if by_day else []
+    times = tx.groupBy(*REGISTER, "order_time").agg(F.count(F.lit(1)).alias("scans"))
+    lists = (times.select(*REGISTER, *day, "order_time", "scans").groupBy(*keys)
+                  .agg(F.sort_array(F.collect_list(F.struct("order_time", "scans"))).alias("_times")))
+    return lists.select(*keys, F.flatten(F.transform(
         "_times", lambda x: F.array_repeat(x["order_time"], x["scans"].cast("int")))).alias("scan_times"))

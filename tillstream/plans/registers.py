@@ -1,7 +1,7 @@
 """Register tracker: when each register went idle for more than ten minutes.
 
-All reports derive from one skew-safe step, the previous distinct scan time of
-each scan (see ``tillstream.operators.registers``).
+All reports derive from one small table, the ten-minute slots in which a
+register scanned (see ``tillstream.operators.registers``).
 """
 
 from __future__ import annotations
@@ -17,19 +17,18 @@ from tillstream.sources import sinks, tables
 PERCENTILE_ACCURACY = 10_000
 
 
-def _scans_with_prev(tx: DataFrame) -> DataFrame:
-    return reg.with_previous_scan(reg.scan_counts(tx))
-
-
 def register_idle_gaps(tx: DataFrame) -> DataFrame:
-    return reg.idle_gaps(_scans_with_prev(tx))
+    return reg.idle_gaps(reg.scan_slots(tx))
 
 
 def register_status(tx: DataFrame) -> DataFrame:
     """One row per register: state lists (idle_from, false), (idle_to, true) per gap."""
-    scans = reg.scan_counts(tx)
-    registers = scans.select(*REGISTER).distinct()
-    return reg.status_lists(registers, reg.idle_gaps(reg.with_previous_scan(scans)))
+    return reg.status_lists(reg.scan_slots(tx))
+
+
+def register_sessions(tx: DataFrame) -> DataFrame:
+    """Runs of scans no more than ten minutes apart, per register."""
+    return reg.sessions(reg.scan_slots(tx))
 
 
 def register_status_json(report: DataFrame) -> DataFrame:
@@ -52,14 +51,12 @@ def read_register_status_json(values: DataFrame) -> DataFrame:
 
 def register_idle_summary(tx: DataFrame) -> DataFrame:
     """Per register: number, total and longest idle gap, first and last scan."""
-    s = _scans_with_prev(tx)
-    gap_ms = F.when(F.col("t_ms") - F.col("prev_ms") > reg.IDLE_MS, F.col("t_ms") - F.col("prev_ms"))
-    return s.groupBy(*REGISTER).agg(
-        F.count(gap_ms).alias("gaps"),
-        F.coalesce(F.sum(gap_ms), F.lit(0)).cast("bigint").alias("idle_ms"),
-        F.max(gap_ms).alias("longest_idle_ms"),
-        F.min("order_time").alias("first_scan"),
-        F.max("order_time").alias("last_scan"))
+    return reg.with_idle_time(reg.scan_slots(tx)).groupBy(*REGISTER).agg(
+        F.count("idle_ms").alias("gaps"),
+        F.coalesce(F.sum("idle_ms"), F.lit(0)).cast("bigint").alias("idle_ms"),
+        F.max("idle_ms").alias("longest_idle_ms"),
+        F.min("first_scan").alias("first_scan"),
+        F.max("last_scan").alias("last_scan"))
 
 
 def store_idle_gap_percentiles(tx: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -84,7 +81,12 @@ def run_register_status(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def run_register_activity(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every scan time of each register, in order, repeats included."""
-    return reg.scan_lists(reg.scan_counts(tables.transactions(spark, warehouse)))
+    return reg.scan_lists(tables.transactions(spark, warehouse))
+
+
+def run_register_activity_by_day(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every scan time of each register per UTC day, in order, repeats included."""
+    return reg.scan_lists(tables.transactions(spark, warehouse), by_day=True)
 
 
 def run_register_idle_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -96,8 +98,7 @@ def run_register_transitions(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def run_register_sessions(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Runs of scans no more than ten minutes apart, per register."""
-    return reg.sessions(_scans_with_prev(tables.transactions(spark, warehouse)))
+    return register_sessions(tables.transactions(spark, warehouse))
 
 
 def run_register_idle_summary(spark: SparkSession, warehouse: str) -> DataFrame:

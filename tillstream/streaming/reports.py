@@ -1,17 +1,19 @@
 """Live reports: running totals in Spark state, a full snapshot every trigger.
 
 Each report keeps a streaming aggregate in complete mode (department-hour
-totals, item-hour totals, register sessions) in the checkpointed state store,
+totals, item-hour totals, ten-minute slots of scans) in the checkpointed state store,
 with no watermark, so a row of any age counts in its own hour and may revise
 earlier results.  Every trigger hands the complete aggregate to a
 ``foreachBatch`` finish that applies the same batch operators as the batch
 reports and writes the whole report as a new JSON-lines snapshot, empty ones
 included.  Ranking needs a batch frame, which is why the finish is separate.
+Snapshots are numbered from the time a report starts, so those of a restarted
+report, also with a new checkpoint, follow the earlier ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +27,6 @@ from tillstream.plans.shooting_stars import REPORT_COLUMNS, shooting_stars_json
 from tillstream.sources import sinks
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
-IDLE_GAP = "10 minutes"
 
 
 def _start(aggregate: DataFrame, finish, checkpoint_dir: str, trigger: dict | None,
@@ -46,9 +47,10 @@ def start_lagging_departments(tx_stream: DataFrame, report_dir: str, checkpoint_
                               trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
     """Department-hour totals in state; each trigger writes the lagging-departments snapshot."""
     totals = dep.hourly_takings(tx_stream, toward_zero=True)
+    started = sinks.new_snapshot_id()
 
     def finish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_json_snapshot(lagging_departments_json(lagging_snapshot(batch)), report_dir, batch_id)
+        sinks.write_json_snapshot(lagging_departments_json(lagging_snapshot(batch)), report_dir, started + batch_id)
 
     return _start(totals, finish, checkpoint_dir, trigger, query_name)
 
@@ -61,32 +63,14 @@ def start_shooting_stars(tx_stream: DataFrame, report_dir: str, checkpoint_dir:
                          trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
     """Item-hour totals in state, never evicted; each trigger writes the shooting-stars snapshot."""
     totals = items.item_hourly_takings(tx_stream, toward_zero=True)
+    started = sinks.new_snapshot_id()
 
     def finish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_json_snapshot(shooting_stars_json(stars_snapshot(batch)), report_dir, batch_id)
+        sinks.write_json_snapshot(shooting_stars_json(stars_snapshot(batch)), report_dir, started + batch_id)
 
     return _start(totals, finish, checkpoint_dir, trigger, query_name)
 
 
-def register_sessions_stream(tx_stream: DataFrame) -> DataFrame:
-    """Sessions of each register as a streaming aggregate: scans at most ten
-    minutes apart share a session window, and a late scan that bridges two
-    sessions merges them."""
-    window = F.session_window("order_time", IDLE_GAP)
-    return (tx_stream.groupBy(*REGISTER, window)
-                     .agg(F.min("order_time").alias("session_start"), F.max("order_time").alias("session_end"),
-                          F.count(F.lit(1)).alias("scans"))
-                     .drop("session_window"))
-
-
-def gaps_between_sessions(sessions: DataFrame) -> DataFrame:
-    """Idle gaps of a register: from the last scan of a session to the first of the next."""
-    w = Window.partitionBy(*REGISTER).orderBy("session_start")
-    prev_end = F.lag("session_end").over(w)
-    return (sessions.select(*REGISTER, prev_end.alias("idle_from"), F.col("session_start").alias("idle_to"))
-                    .where(F.col("idle_from").isNotNull()))
-
-
 def sessions_json(sessions: DataFrame) -> DataFrame:
     return sessions.select(F.to_json(F.struct(*REGISTER, F.unix_millis("session_start").alias("session_start"),
                                               F.unix_millis("session_end").alias("session_end"), "scans"),
@@ -104,19 +88,18 @@ def read_sessions_json(values: DataFrame) -> DataFrame:
 
 def start_register_reports(tx_stream: DataFrame, status_dir: str, sessions_dir: str | None, checkpoint_dir: str,
                            trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Register sessions in state; each trigger writes the register-status snapshot
+    """Ten-minute slots of scans in state; each trigger writes the register-status snapshot
     (and, when ``sessions_dir`` is given, the sessions snapshot)."""
-    sessions = register_sessions_stream(tx_stream)
+    slots = reg.scan_slots(tx_stream)
+    started = sinks.new_snapshot_id()
 
     def finish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            registers = batch.select(*REGISTER).distinct()
-            status = reg.status_lists(registers, gaps_between_sessions(batch))
-            sinks.write_json_snapshot(register_status_json(status), status_dir, batch_id)
+            sinks.write_json_snapshot(register_status_json(reg.status_lists(batch)), status_dir, started + batch_id)
             if sessions_dir:
-                sinks.write_json_snapshot(sessions_json(batch), sessions_dir, batch_id)
+                sinks.write_json_snapshot(sessions_json(reg.sessions(batch)), sessions_dir, started + batch_id)
         finally:
             batch.unpersist()
 
-    return _start(sessions, finish, checkpoint_dir, trigger, query_name)
+    return _start(slots, finish, checkpoint_dir, trigger, query_name)
