@@ -14,19 +14,11 @@ def _takings(spark, entries):
 
 
 def test_sums_keep_three_latest_hours_per_department(spark):
-    # 80 line items over four hours, five at 05:10 and five at 10:45 of each hour, all with one id.
-    rows = []
-    plan = [("94", 0, range(1, 11)), ("83", 0, range(11, 21)), ("94", 1, range(8, 18)), ("83", 1, range(30, 40)),
-            ("94", 2, range(1, 11)), ("83", 2, range(11, 21)), ("94", 3, range(8, 18)), ("83", 3, range(30, 40))]
-    for d, h, amounts in plan:
-        for k, a in enumerate(amounts):
-            minute, second = (5, 10) if k < 5 else (10, 45)
-            rows.append({"department": d, "order_time": at_hour(BASE_HOUR + h, minute, second), "amount": a,
-                         "id": "same-id"})
-    recent = dep.recent_hours(dep.hourly_takings(tx_rows(spark, rows)))
+    entries = [("31", 0, 4), ("31", 1, 2), ("31", 1, "0.5"), ("31", 2, 7), ("31", 4, 1), ("31", 4, 1),
+               ("7", 0, 3), ("7", 2, 9), ("7", 2, -2)]
+    recent = dep.recent_hours(dep.hourly_takings(_takings(spark, entries)))
     got = {(r.department, r.epoch_hour - BASE_HOUR): r.amount for r in recent.collect()}
-    assert got == {("94", 1): 125, ("94", 2): 55, ("94", 3): 125,
-                   ("83", 1): 345, ("83", 2): 155, ("83", 3): 345}
+    assert got == {("31", 1): Decimal("2.5"), ("31", 2): 7, ("31", 4): 2, ("7", 0): 3, ("7", 2): 7}
 
 
 def test_one_department_hour_sums_across_stores(spark):
@@ -37,12 +29,10 @@ def test_one_department_hour_sums_across_stores(spark):
 
 
 def test_ranking_numbers_departments_from_zero(spark):
-    takings = _takings(spark, [("94", 0, 10000), ("83", 0, 8000), ("94", 1, 12000), ("83", 1, 7000),
-                           ("44", 1, 9000), ("83", 2, 9000), ("44", 2, 7000)])
+    takings = _takings(spark, [("5", 0, 30), ("6", 0, 90), ("7", 0, 60), ("6", 1, 8), ("5", 1, 9), ("7", 2, 1)])
     ranked = dep.rank_within_hour(dep.hourly_takings(takings)).collect()
     got = sorted((r.epoch_hour - BASE_HOUR, r.rank, r.department) for r in ranked)
-    assert got == [(0, 0, "94"), (0, 1, "83"), (1, 0, "94"), (1, 1, "44"), (1, 2, "83"),
-                   (2, 0, "83"), (2, 1, "44")]
+    assert got == [(0, 0, "6"), (0, 1, "7"), (0, 2, "5"), (1, 0, "5"), (1, 1, "6"), (2, 0, "7")]
 
 
 def test_equal_amounts_rank_by_code_point_with_null_last(spark):
@@ -53,13 +43,13 @@ def test_equal_amounts_rank_by_code_point_with_null_last(spark):
 
 def test_worsening_filter_checks_every_pair(spark):
     lists = spark.createDataFrame(
-        [("94", [(0, 0), (1, 1), (2, 2)]), ("83", [(0, 1), (1, 0), (2, 0)]),
-         ("78", [(0, 3), (1, 2), (2, 1)]), ("44", [(0, 2), (0, 3), (2, 3)]),
+        [("31", [(4, 1), (5, 3), (6, 4)]), ("7", [(4, 2), (5, 1), (6, 5)]),
+         ("52", [(4, 5), (5, 4), (6, 0)]), ("60", [(4, 2), (5, 6), (6, 6)]),
          ("12", [(0, 1), (1, 2)]), ("13", [(0, 0), (1, 1), (2, 2), (3, 2)]),
          ("14", [(0, 0), (1, None), (2, 2)])],
         "department string, ranks array<struct<epoch_hour:bigint,rank:int>>")
     kept = lists.where(dep.strictly_worsening("ranks")).collect()
-    assert [r.department for r in kept] == ["94"]
+    assert [r.department for r in kept] == ["31"]
 
 
 def test_trimming_happens_before_ranking_and_late_hours(spark):

@@ -22,17 +22,16 @@ def _changes(spark, entries):
 
 
 def test_share_change_matches_worked_example(spark):
-    a94 = [100, 200, 0, 400, 800, 500, 600, 300, 400, 800, 200, 600]
-    a83 = [500, 300, 200, 300, 400, 0, 1000, 500, 400, 600, 800, 900]
-    entries = [("1", "94", "AAA", h, a) for h, a in enumerate(a94) if a] + \
-              [("1", "83", "AAA", h, a) for h, a in enumerate(a83) if a]
-    got = _changes(spark, entries)
-    expected94 = [-0.010000000, -0.124615385, 0.017948718, 0.101960784, -0.163865546, 0.135467980]
-    expected83 = [0.454545455, -0.246212121, -0.054487179, 0.053050398, 0.035527691, -0.028138528]
-    for k, h in enumerate(range(6, 12)):
-        assert math.isclose(got[("94", "AAA", h)], expected94[k], abs_tol=1e-9)
-        assert math.isclose(got[("83", "AAA", h)], expected83[k], abs_tol=1e-9)
+    steady = [10, 10, 10, 10, 10, 10, 50, 0, 0, 0, 0, 50]
+    uneven = [0, 0, 0, 0, 0, 3, 1, 4, 2, 0, 10, 5]
+    got = _changes(spark, [("1", d, "AAA", h, a) for d, amounts in (("31", steady), ("7", uneven))
+                           for h, a in enumerate(amounts) if a])
+    # Shares from hour 5 on: 1/6, 1/2, 0, 0, 0, 0, 1/2 and 1, 1/4, 1/2, 1/5, 0, 1/2, 5/22.
+    expected = {"31": [1 / 3, -1 / 2, 0, 0, 0, 1 / 2], "7": [-3 / 4, 1 / 4, -3 / 10, -1 / 5, 1 / 2, -3 / 11]}
     assert len(got) == 12
+    for d, changes in expected.items():
+        for h, change in enumerate(changes, start=6):
+            assert math.isclose(got[(d, "AAA", h)], change, abs_tol=1e-9)
 
 
 def test_single_sale_competes_in_hours_before_it(spark):

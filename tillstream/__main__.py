@@ -35,6 +35,7 @@ REPORTS = {
     "item_state_gap_fill": shooting_stars.run_item_state_gap_fill,
     "shooting_stars_from_state": shooting_stars.run_shooting_stars_from_state,
     "shooting_stars_history": shooting_stars.run_shooting_stars_history,
+    "shooting_stars_spans": shooting_stars.run_shooting_stars_spans,
     "register_status": registers.run_register_status,
     "register_activity": registers.run_register_activity,
     "register_activity_by_day": registers.run_register_activity_by_day,

@@ -41,8 +41,9 @@ def read_shooting_stars_json(values: DataFrame) -> DataFrame:
         F.col("_r.upc").alias("upc"), F.col("_r.pctIncrease").alias("share_change"))
 
 
-def shooting_stars_history(tx: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
-    """The report as it stood at the end of every hour with takings.
+def _winners(tx: DataFrame, hours: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the report held at the end of every hour with takings: winners of single as-of hours, winners with the
+    clock hours ``from_hour`` to ``valid_to`` they held, and the as-of hours.
 
     An item's latest hour at as-of hour H is its greatest own hour <= H, so its
     changes are those of one version per own hour L, valid for every as-of
@@ -98,11 +99,39 @@ def shooting_stars_history(tx: DataFrame, hours: int = HISTORY_HOURS) -> DataFra
     spans = bests.select(*group, "valid_to", "best",
                          F.greatest(F.coalesce(next_lower + 1, F.col("epoch_hour")),
                                     F.col("epoch_hour") + settled).alias("from_hour"))
-    late = (spans.select(*group, "best", F.explode(F.sequence("from_hour", "valid_to")).alias("as_of_hour"))
-                 .join(as_of, "as_of_hour")
-                 .select("as_of_hour", *group, F.col("best.upc").alias("upc"),
-                         (-F.col("best.neg_change")).alias("share_change")))
-    return early.select("as_of_hour", *REPORT_COLUMNS).unionByName(late.select("as_of_hour", *REPORT_COLUMNS))
+    late = spans.select(*group, F.col("best.upc").alias("upc"), (F.lit(0.0) - F.col("best.neg_change")).alias("share_change"),
+                        "from_hour", "valid_to")
+    return early.select("as_of_hour", *REPORT_COLUMNS), late, as_of
+
+
+def shooting_stars_history(tx: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
+    """The report as it stood at the end of every hour with takings."""
+    early, late, as_of = _winners(tx, hours)
+    expanded = late.withColumn("as_of_hour", F.explode(F.sequence("from_hour", "valid_to"))).join(as_of, "as_of_hour")
+    return early.unionByName(expanded.select("as_of_hour", *REPORT_COLUMNS))
+
+
+def shooting_stars_spans(tx: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
+    """The same history with each winner once per run of as-of hours, ``from_hour`` to ``to_hour``, that it held."""
+    early, late, as_of = _winners(tx, hours)
+    # For each clock hour, the as-of hour at or before it and the one after; as many rows as the data spans hours.
+    listed = as_of.agg(F.sort_array(F.collect_list("as_of_hour")).alias("all"))
+    clock = (listed.select("all", F.posexplode("all").alias("i", "at"))
+             .select("at", F.try_element_at("all", F.col("i") + 2).alias("after"))
+             .withColumn("hour", F.explode(F.sequence("at", F.coalesce(F.col("after") - 1, "at")))))
+    starts = clock.select(F.col("hour").alias("from_hour"), F.when(F.col("hour") == F.col("at"), F.col("at"))
+                          .otherwise(F.col("after")).alias("first"))
+    ends = clock.select(F.col("hour").alias("valid_to"), F.col("at").alias("last"), "after")
+    held = early.withColumnsRenamed({"as_of_hour": "from_hour"}).withColumn("valid_to", F.col("from_hour")).unionByName(late)
+    pieces = held.join(starts, "from_hour").join(ends, "valid_to").where("first <= last")
+    group = ["store_number", "department", "epoch_hour"]
+    in_order = Window.partitionBy(*group).orderBy("first")
+    goes_on = (F.lag("after").over(in_order) == F.col("first")) & F.lag("upc").over(in_order).eqNullSafe(F.col("upc"))
+    return (pieces.withColumn("starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+            .withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*group, "run", "upc")
+            .agg(F.min("first").alias("from_hour"), F.max("last").alias("to_hour"), F.min("share_change").alias("share_change"))
+            .select(*group, "from_hour", "to_hour", "upc", "share_change"))
 
 
 # Jobs over a warehouse folder -------------------------------------------------
@@ -161,6 +190,10 @@ def run_shooting_stars_history(spark: SparkSession, warehouse: str) -> DataFrame
     return shooting_stars_history(tables.transactions(spark, warehouse))
 
 
+def run_shooting_stars_spans(spark: SparkSession, warehouse: str) -> DataFrame:
+    return shooting_stars_spans(tables.transactions(spark, warehouse))
+
+
 def run_shooting_stars_json(spark: SparkSession, warehouse: str, report_dir: str | None = None) -> DataFrame:
     """Write the report as a JSON-lines snapshot and return the lines written."""
     report_dir = report_dir or f"{shared_dir(spark)}/reports/shooting_stars"
