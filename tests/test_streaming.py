@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from builders import BASE_HOUR, at_hour, tx_rows
 from compare import diff
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -167,3 +168,22 @@ def test_topic_table_in_part_files_and_with_old_files(spark, data_root, tmp_path
              .trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.table("topic_parts").count() == feed.count()
+
+
+def test_live_report_resumes_and_starts_afresh(spark, tmp_path):
+    folder, out = str(tmp_path / "tx"), str(tmp_path / "status")
+
+    def scan(*minutes):
+        tx_rows(spark, [{"order_time": at_hour(BASE_HOUR, m)} for m in minutes]).write.mode("append").parquet(folder)
+
+    def gaps_after_run(checkpoint):
+        tx = spark.readStream.schema(tables.TRANSACTION_SCHEMA).parquet(folder)
+        reports.start_register_reports(tx, out, None, str(tmp_path / checkpoint), ONCE).awaitTermination()
+        return len(registers.read_register_status_json(sinks.read_latest_snapshot(spark, out)).first().state) // 2
+
+    scan(0, 20)
+    assert gaps_after_run("first") == 1
+    scan(40)
+    assert gaps_after_run("first") == 2
+    scan(10, 30)
+    assert gaps_after_run("new") == 0
