@@ -3,7 +3,8 @@
 Words are canonicalised to a template: numbers, names and units become typed placeholders, other words lose case and
 surrounding punctuation.  Windows of five template words of the documents are joined by hash with those of the
 benchmark.  A document has an item if it has 80% of the item's windows and fills the item's slots consistently: each
-value of the item is replaced by one value throughout.
+value of the item is replaced by one value throughout.  This is judged on the whole document, which finds items that
+are taken apart, and on each stretch of about the item's length, which finds an item among variants of itself.
 
 Before the join, documents' windows pass a Bloom filter of the benchmark's windows.  Its size is fixed, so it can be
 sent to all executors; a larger benchmark only lets more windows through to the join, which is exact.
@@ -91,11 +92,12 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text number and slot values of every window with enough literal words."""
+    """First word, hash, text number and slot values of every window with enough literal words."""
     template, slots, owners = template_words(data, offsets)
     n = len(template) - SHINGLE_WORDS + 1
     if n < 1:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=int), np.zeros((0, SHINGLE_WORDS), dtype=np.uint64)
+        none = np.zeros(0, dtype=int)
+        return none, none.astype(np.uint64), none, np.zeros((0, SHINGLE_WORDS), dtype=np.uint64)
     whole = owners[:n] == owners[SHINGLE_WORDS - 1:]
     literal = np.concatenate([[0], np.cumsum(slots == 0)])
     whole &= literal[SHINGLE_WORDS:] - literal[:n] >= LITERAL_WORDS
@@ -103,7 +105,7 @@ def _template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     hashes, _ = windows(template[long_enough], owners[long_enough], len(offsets) - 1, SHINGLE_WORDS)
     first = np.flatnonzero(owners[:n] == owners[SHINGLE_WORDS - 1:])
     at = np.flatnonzero(whole)
-    return hashes[np.searchsorted(first, at)], owners[at], slots[at[:, None] + np.arange(SHINGLE_WORDS)]
+    return at, hashes[np.searchsorted(first, at)], owners[at], slots[at[:, None] + np.arange(SHINGLE_WORDS)]
 
 
 def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,40 +114,87 @@ def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find_windows(wanted: np.ndarray | None):
-    """Arrow step from (id, text) to (id, place, hash, slots), one row per window that ``wanted`` lets through."""
+    """Arrow step from (id, row, text) to (id, row, place, hash, slots), one row per window that ``wanted`` lets through.
+
+    The difference of two places in a text is their distance in words.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, _, data, offsets in text_groups(batch.column("text")):
-                hashes, owners, slots = _template_windows(data, offsets)
+                places, hashes, owners, slots = _template_windows(data, offsets)
                 at = np.arange(len(hashes))
                 if wanted is not None:
                     one, two = _bits(hashes)
                     at = np.flatnonzero(wanted[one] & wanted[two])
                 values = pa.array(slots[at].view(np.int64).ravel())
+                texts = pa.array(owners[at] + begin)
                 yield pa.record_batch({
-                    "id": batch.column("id").take(pa.array(owners[at] + begin)), "place": at, "hash": hashes[at].view(np.int64),
+                    "id": batch.column("id").take(texts), "row": batch.column("row").take(texts), "place": places[at], "hash": hashes[at].view(np.int64),
                     "slots": pa.ListArray.from_arrays(np.arange(0, len(values) + 1, SHINGLE_WORDS, dtype=np.int32), values)})
 
     return find
 
 
+def _agreement(values: np.ndarray, slots: np.ndarray) -> tuple[float, bool]:
+    """Share of readings that agree with their value's most frequent replacement, and whether one differs from its value."""
+    filled = values != 0
+    if not filled.any():
+        return 1.0, False
+    (value, slot), n = np.unique(np.stack([values[filled], slots[filled]]), axis=1, return_counts=True)
+    first = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))
+    most, same = np.maximum.reduceat(n, first), np.maximum.reduceat(np.where(value == slot, n, 0), first)
+    return float(most.sum() / n.sum()), bool((same < most).any())
+
+
+def _judge_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, item, containment, consistency, changed) of the stretches that contain their item.
+
+    An item's window may match at several places of a stretch, if sentences of the item are alike.  So the item is laid
+    at each place where it could begin, and each of its windows is read where it matches nearest to that.
+    """
+    for batch in batches:
+        kept, out = [], []
+        for i in range(batch.num_rows):
+            place, at, hashes, slots, values = batch.column("hits")[i].values.flatten()
+            containment = len(hashes.unique()) / batch.column("windows")[i].as_py()
+            if containment < CONTAINMENT:
+                continue
+            at, begins = at.to_numpy(), place.to_numpy() - at.to_numpy()
+            slots, values = (x.flatten().to_numpy().reshape(-1, SHINGLE_WORDS) for x in (slots, values))
+            best = (False, 0.0)
+            for begin in np.unique(begins):
+                order = np.lexsort((np.abs(begins - begin), at))
+                read = order[np.concatenate([[True], np.diff(at[order]) != 0])]
+                consistency, changed = _agreement(values[read], slots[read])
+                if consistency >= CONSISTENCY:
+                    best = max(best, (not changed, consistency))
+            if best[1]:
+                kept.append(i)
+                out.append((containment, best[1], not best[0]))
+        columns = [pa.array([row[k] for row in out], kind) for k, kind in enumerate((pa.float64(), pa.float64(), pa.bool_()))]
+        rows = pa.array(kept, pa.int64())
+        yield pa.record_batch([batch.column("id").take(rows), batch.column("item").take(rows), *columns],
+                              ["id", "item", "containment", "consistency", "changed"])
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
                  text_col: str = "text") -> DataFrame:
     """(id, item, containment, consistency, changed) for each benchmark item that a document contains.
 
     ``containment`` is the share of the item's windows that the document has, ``consistency`` the share of slot
     readings that agree with the most frequent replacement of the same value, and ``changed`` tells whether numbers,
-    names or units differ from the item's.  Null texts and ids match nothing; nor do items without a window of
+    names or units differ from the item's.  If the document as a whole is not consistent, they tell of its best stretch.  Null texts and ids match nothing; nor do items without a window of
     three literal words.
     """
     def found_windows(frame: DataFrame, key: str, wanted: np.ndarray | None) -> DataFrame:
         rows = frame.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null")
-        return rows.mapInArrow(_find_windows(wanted), f"id {rows.schema['id'].dataType.simpleString()}, place long, "
-                                                      "hash long, slots array<long>")
+        return (rows.withColumn("row", F.monotonically_increasing_id())
+                .mapInArrow(_find_windows(wanted), f"id {rows.schema['id'].dataType.simpleString()}, row long, place long, "
+                                                   "hash long, slots array<long>"))
 
     items = stored(found_windows(benchmark, item_col, None)
-                   .select(F.col("id").alias("item"), "hash", F.col("slots").alias("values")), "decontamination")
+                   .select(F.col("id").alias("item"), F.col("place").alias("at"), "hash", F.col("slots").alias("values")), "decontamination")
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,23 +202,34 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
     wanted[items.select("hash").mapInArrow(set_bits, "bit long").distinct().toArrow()["bit"].to_numpy()] = True
-    sizes = items.groupBy("item").agg(F.countDistinct("hash").alias("windows"))
-    hits = stored(found_windows(docs, id_col, wanted).join(items, "hash").select("id", "item", "hash", "slots", "values"),
-                  "decontamination")
-    held = (hits.groupBy("id", "item").agg(F.countDistinct("hash").alias("n")).join(sizes, "item")
-            .withColumn("containment", F.col("n") / F.col("windows")).where(F.col("containment") >= CONTAINMENT)
-            .select("id", "item", "containment"))
+    sizes = items.groupBy("item").agg(F.countDistinct("hash").alias("windows"),
+                                       (F.max("at") - F.min("at") + SHINGLE_WORDS).alias("words"))
+    hits = stored(found_windows(docs, id_col, wanted).join(items, "hash")
+                  .select("id", "row", "item", "place", "at", "hash", "slots", "values"), "decontamination")
+    held = stored(hits.groupBy("id", "item").agg(F.countDistinct("hash").alias("n")).join(sizes, "item")
+                  .withColumn("containment", F.col("n") / F.col("windows")).where(F.col("containment") >= CONTAINMENT)
+                  .select("id", "item", "containment", "windows", "words"), "decontamination")
     readings = (hits.join(held, ["id", "item"]).select("id", "item", "containment", F.explode(F.arrays_zip("slots", "values")).alias("slot"))
                 .groupBy("id", "item", "containment", "slot.values", "slot.slots").agg(F.count("*").alias("n"))
                 .groupBy("id", "item", "containment", "values")
                 .agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("slots", "n").alias("filled")))
     slot = F.col("values") != 0
-    return (readings.groupBy("id", "item", "containment")
-            .agg((F.sum(F.when(slot, F.col("most"))) / F.sum(F.when(slot, F.col("n")))).alias("agreeing"),
-                 F.coalesce(F.bool_or(F.when(slot, F.col("filled") != F.col("values"))), F.lit(False)).alias("changed"))
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "containment",
-                    F.coalesce("agreeing", F.lit(1.0)).alias("consistency"), "changed")
-            .where(F.col("consistency") >= CONSISTENCY))
+    whole = stored(readings.groupBy("id", "item", "containment")
+                   .agg((F.sum(F.when(slot, F.col("most"))) / F.sum(F.when(slot, F.col("n")))).alias("agreeing"),
+                        F.coalesce(F.bool_or(F.when(slot, F.col("filled") != F.col("values"))), F.lit(False)).alias("changed"))
+                   .select("id", "item", "containment", F.coalesce("agreeing", F.lit(1.0)).alias("consistency"), "changed")
+                   .where(F.col("consistency") >= CONSISTENCY), "decontamination")
+    # Stretches overlap by half, so a copy lies whole in one of them, also with up to half as many words added.
+    stretch = F.floor((F.col("place") - F.col("at")) / F.ceil(F.col("words") / 2))
+    stretches = (hits.join(held.join(whole, ["id", "item"], "left_anti"), ["id", "item"])
+                 .withColumn("stretch", F.explode(F.array(stretch, stretch - 1))).groupBy("id", "row", "item", "stretch", "windows")
+                 .agg(F.collect_list(F.struct("place", "at", "hash", "slots", "values")).alias("hits")))
+    kinds = ", ".join(f"{name} {held.schema[name].dataType.simpleString()}" for name in ("id", "item"))
+    best = F.max(F.struct((~F.col("changed")).alias("same"), "consistency", "containment"))
+    parts = (stretches.mapInArrow(_judge_stretches, f"{kinds}, containment double, consistency double, changed boolean")
+             .groupBy("id", "item").agg(best.alias("best"))
+             .select("id", "item", "best.containment", "best.consistency", (~F.col("best.same")).alias("changed")))
+    return whole.union(parts).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "containment", "consistency", "changed")
 
 
 def run_decontamination(spark, warehouse: str) -> DataFrame:
