@@ -1,9 +1,9 @@
 """Secrets in texts: known patterns, and strings of high Shannon entropy.
 
 Patterns find assigned passwords and tokens, access keys and hexadecimal keys.  Further candidates are long strings of
-one character class.  A window slides over each; the counts of its characters change by one entering and one leaving
-character, and with them the window's entropy.  A candidate is reported if some window's entropy reaches the limit of
-its class and no allow-list pattern matches it.  Spans are in characters; secrets themselves are not returned.
+letters, digits and a few signs.  A window slides over each; the counts of its characters change by one entering and one
+leaving character, and with them the window's entropy.  A candidate is reported if some window's entropy reaches the
+limit for the characters it is made of, and no allow-list pattern matches it.  Spans are in characters; secrets themselves are not returned.
 """
 
 from __future__ import annotations
@@ -21,15 +21,33 @@ ASSIGNED_CHARACTERS = 12
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX_KEY = r"[0-9a-f]{16,}"
 WINDOW = 20
-# Character class: candidates, what a candidate must contain, least entropy of a window in bits per character.
+# Kind: candidates, and the least entropy of a window in bits per character by what a candidate contains; the first that
+# fits holds.  The fewer characters to draw from, the lower the entropy of random strings: 99% of those of 20 characters
+# reach the limits below 3.7.  Hexadecimal strings in one case are left to the kinds made for them.
 CLASSES = {
-    "hex_entropy": (r"[0-9A-Fa-f]{20,}", r"[A-F]", 3.0),
-    "base64_entropy": (r"[A-Za-z0-9+/_=-]{20,}", r"(?=.*[0-9])(?=.*[a-z]).*[A-Z]", 3.7),
+    "hex_entropy": (r"[0-9A-Fa-f]{20,}", {r"[A-F]": 3.0}),
+    "base64_entropy": (r"[A-Za-z0-9+/_=-]{20,}", {
+        r"(?=.*[0-9])(?=.*[a-z]).*[A-Z]": 3.7,
+        r"^([0-9a-f]+|[0-9A-F]+)$": math.inf,
+        r"(?=.*[a-z]).*[A-Z]": 3.55,
+        r"(?=.*[0-9]).*[a-z]": 3.4,
+        r"(?=.*[0-9]).*[A-Z]": 3.3,
+        r"[A-Za-z]": 3.2,
+    }),
 }
-# Identifiers, words joined by signs, and placeholders are not secrets.
+# Pairs of letters that hardly occur in words; of random strings of 20 letters, few have none.
+_UNUSUAL = (r"(?i:[jq][b-df-hj-np-tv-xz]|v[b-df-hjkmnp-qs-tv-xz]|[b-df-hjkmp-qtv-xz]x|[cfgkmpqtvwxz]j|[bfgjkmpvwxz]q|w[fgjpqvxz]"
+            r"|c[bdfgjmpvwx])")
+_LETTERS = rf"(?:(?!{_UNUSUAL})[a-z])"
+# A short word, a word of any length or several in camel case, or a number.
+_PART = rf"(?:[A-Za-z]?[a-z]{{0,14}}|[A-Z]?{_LETTERS}++(?:[A-Z]{_LETTERS}++)*+|[0-9]{{1,8}})"
+# Identifiers, words, words joined by signs, paths, names of constants, and placeholders are not secrets.
 ALLOWED = [
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^([A-Za-z]?[a-z]*|[0-9]{1,8})([-_/=+]+([A-Za-z]?[a-z]*|[0-9]{1,8}))*$",
+    rf"^{_PART}([-_/=+]+{_PART})*$",
+    r"^([a-z]{1,15}[0-9]{0,4})?([-_/=+]+([a-z]{1,15}[0-9]{0,4}|[0-9]{1,8}|$))*$",
+    r"^[A-Z]{1,15}([-_/=+]+([A-Z]{1,15}|[0-9]{1,4}))+$",
+    rf"^(?:(?!{_UNUSUAL})[A-Z])+$",
     r"(?i)(example|placeholder|changeme|xxxx|abcdefgh|12345678)",
 ]
 KINDS = ["assign", "access", "hex", *CLASSES]
@@ -91,9 +109,16 @@ def most_entropy(text: Column) -> Column:
 
 def _suspicious(kind: str) -> Callable[[Column], Column]:
     """Test of a candidate of one character class; the entropy comes last, as it costs most."""
-    _, required, limit = CLASSES[kind]
+    limits = CLASSES[kind][1]
     allowed = "|".join(f"(?:{pattern})" for pattern in ALLOWED)
-    return lambda x: F.when(x["match"].rlike(required) & ~x["match"].rlike(allowed), most_entropy(x["match"]) >= limit)
+
+    def test(x: Column) -> Column:
+        limit = F.lit(math.inf)
+        for contained, bits in reversed(limits.items()):
+            limit = F.when(x["match"].rlike(contained), bits).otherwise(limit)
+        return F.when((limit < math.inf) & ~x["match"].rlike(allowed), most_entropy(x["match"]) >= limit)
+
+    return test
 
 
 def _placed(kind: int) -> Callable[[Column], Column]:
@@ -107,7 +132,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     counts as empty.
     """
     df = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    patterns = [ASSIGNED, ACCESS_KEY, HEX_KEY, *(pattern for pattern, _, _ in CLASSES.values())]
+    patterns = [ASSIGNED, ACCESS_KEY, HEX_KEY, *(pattern for pattern, _ in CLASSES.values())]
     for kind, pattern in zip(KINDS, patterns, strict=True):
         df = _add_matches(df, kind, pattern)
     value = lambda match: F.regexp_extract(match, ASSIGNED, 2)
