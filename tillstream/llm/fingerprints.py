@@ -1,8 +1,9 @@
 """Merkle fingerprints of documents.
 
-A text is cut into paragraphs (lines; a longer one is cut every ``PARAGRAPH_WORDS`` words), runs of paragraphs form
-sections, and sections form the document.  A section ends after a paragraph whose hash begins with 0, so an edit
-moves no border but those next to it.  The fingerprint lists the root, then each section's hash with its paragraphs'
+A text is cut into paragraphs, runs of paragraphs form sections, and sections form the document.  A paragraph ends with
+the line, with a sentence, or after a word with one of some endings, which cuts long lines without sentences.  A section
+ends after a paragraph whose hash begins with 0.  All borders depend on the content beside them alone, so an edit, also
+one that adds or removes words, moves no border but those next to it.  The fingerprint lists the root, then each section's hash with its paragraphs'
 hashes: ``root/section:paragraph,paragraph/...``.  Equal roots mean equal texts; sections with equal hashes need not be
 looked into to find edits.
 """
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from tillstream.llm.sharding import range_number
 from tillstream.sources.tables import read_table
 
-PARAGRAPH_WORDS = 16
+# A word that ends a paragraph: the last of a sentence, or one with an ending that is neither rare nor as common as -ed.
+LAST_WORD = r"""(?<=[.!?…][)"'”’»\]]?|(?i:[acgikmoqsuwyбгезйлнпстф][adgmpyаийо]))"""
 SHORT = 8  # hexadecimal digits of a hash within the fingerprint; the root has all 64
-# Covers every character of a text: spaces before the first word, then words up to the line's end or the limit.
-PARAGRAPH = rf"\s*+(?:\S++[^\S\n]*+){{1,{PARAGRAPH_WORDS}}}\n?|\s++"
+# Covers every character of a text: spaces before the first word, then words up to the line's end or a last word.
+PARAGRAPH = rf"\s*+(?=\S)(?:\S++(?!{LAST_WORD})[^\S\n]*+)*+(?:\S++[^\S\n]*+)?+\n?|\s++"
 ROWS_PER_RANGE, MOST_RANGES = 1_000, 4_096
 
 
