@@ -1,14 +1,15 @@
-"""Exact removal of long repeated passages, by blockwise suffix sorting over a sampled cover.
+"""Removal of long repeated passages, by grouping hashes of suffixes around positions chosen by content.
 
-A passage is repeated if the ``LENGTH`` bytes from some suffix on also start another suffix.  Sorting all suffixes
-would move many times the corpus, so only a cover of the positions is ranked first: in each stretch of ``COVER``
-positions, the one whose next ``GRAM`` bytes have the smallest hash.  The choice depends on the content alone, so
-equal passages contain the same cover positions, and every passage contains at least one.
+A passage is repeated if the ``LENGTH`` bytes from some suffix on also start another suffix.  No suffix is sorted,
+as that would move many times the corpus; equal suffixes are found by equal hashes.  To hash few of them, a cover of
+the positions is chosen first: in each stretch of ``COVER`` positions, the one whose next ``GRAM`` bytes have the
+smallest hash.  The choice depends on the content alone, so equal passages contain the same cover positions, and every
+passage contains at least one.
 
 * All suffixes with the same next cover position make up a run.  Runs are put into buckets by the string at that
   position.  A bucket with one run has nothing that is repeated.
-* Runs of equal content are repeated as a whole; this settles long ties, of any number of copies, by the rank of their
-  cover position alone.
+* Runs of equal content are repeated as a whole; this settles long passages, of any number of copies, without
+  a look at single suffixes.
 * In buckets that hold different runs, the edges of repeated passages, one run of each content is cut into blocks of
   ``BLOCK`` suffixes.  A block of equal content is repeated as a whole.  A block whose common core, the bytes shared
   by all of its suffixes, occurs once has no repeated suffix.  Only what remains is compared suffix by suffix.
