@@ -20,18 +20,20 @@ from tillstream.functions.time import epoch_hour, long_div
 from tillstream.sources.tables import TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
 MESSAGE_KEY = ["partition", "offset"]
+# A message's position and the time it was appended, which tells versions of a transaction apart.
+ARRIVAL = [*MESSAGE_KEY, "broker_time"]
 LINE_KEY = ["path", "line_no"]
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per (partition, offset, value).
+def distinct_messages(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per (partition, offset, value), with the columns in ``extra``.
 
     Rows repeating a message are exact copies (a topic position holds one
     value), so this is one row per message.  Grouping by the value as well
     keeps the aggregate a hash aggregate; keeping ``first(value)`` per
     position instead would force a sort-based aggregate over the whole feed.
     """
-    return feed.select(*MESSAGE_KEY, "value").distinct()
+    return feed.select(*MESSAGE_KEY, *extra, "value").distinct()
 
 
 def check(df: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:
@@ -98,7 +100,8 @@ def landing_schema(key_fields: Sequence[T.StructField]) -> T.StructType:
 
 
 FEED_LANDING_SCHEMA = landing_schema([T.StructField("partition", T.IntegerType()),
-                                      T.StructField("offset", T.LongType())])
+                                      T.StructField("offset", T.LongType()),
+                                      T.StructField("broker_time", T.TimestampType())])
 
 
 def landed_transactions(landing: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ reduction starts before the shuffle, so a hot register is no burden.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.time import epoch_millis
@@ -21,14 +21,18 @@ REGISTER = ["store_number", "register"]
 IDLE_MS = 600_000
 
 
+def scan_slot() -> Column:
+    """Start of the ten-minute slot of a scan, in milliseconds since 1970."""
+    ms = epoch_millis("order_time")
+    return ms - F.pmod(ms, F.lit(IDLE_MS).cast("long"))
+
+
 def scan_slots(tx: DataFrame) -> DataFrame:
     """Per register and ten-minute slot: first and last scan time and number of rows.
 
-    Also a streaming aggregate: a late scan only changes its own slot.
+    A late scan only changes its own slot.
     """
-    ms = epoch_millis("order_time")
-    slot = (ms - F.pmod(ms, F.lit(IDLE_MS).cast("long"))).alias("slot")
-    return (tx.groupBy(*REGISTER, slot)
+    return (tx.groupBy(*REGISTER, scan_slot().alias("slot"))
               .agg(F.min("order_time").alias("first_scan"), F.max("order_time").alias("last_scan"),
                    F.count(F.lit(1)).alias("scans")))
 

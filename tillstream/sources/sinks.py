@@ -48,6 +48,39 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, the greatest first, without hidden and unfinished ones."""
+    fs, jpath = _fs(spark, folder)
+    names = (status.getPath().getName() for status in fs.listStatus(jpath))
+    return sorted((name for name in names if name[0] not in "._"), reverse=True)
+
+
+def newest_name(spark: SparkSession, folder: str) -> str | None:
+    """The greatest name in ``folder``; null if there is none."""
+    return next(iter(names_in(spark, folder)), None)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all; fails if it exists."""
+    fs, jpath = _fs(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{jpath.getName()}-{uuid.uuid4().hex[:8]}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    if not fs.rename(draft, jpath):
+        raise FileExistsError(path)
+
+
 def write_json_snapshot(values: DataFrame, report_dir: str, snapshot_id: int) -> str:
     """Write a one-column ``value`` frame as a JSON-lines snapshot; returns its folder.
 
@@ -68,17 +101,11 @@ def write_json_snapshot(values: DataFrame, report_dir: str, snapshot_id: int) ->
 
 def read_latest_snapshot(spark: SparkSession, report_dir: str) -> DataFrame:
     """The newest complete snapshot of a report as a ``value`` frame."""
-    fs, root = _fs(spark, report_dir)
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("snapshot=") and \
-                _complete(spark, status.getPath().toString()):
-            if best is None or name > best:
-                best = name
-    if best is None:
+    names = (name for name in names_in(spark, report_dir) if name.startswith("snapshot="))
+    newest = next((name for name in names if _complete(spark, f"{report_dir.rstrip('/')}/{name}")), None)
+    if newest is None:
         raise FileNotFoundError(f"no complete snapshot in {report_dir}")
-    return spark.read.text(f"{report_dir.rstrip('/')}/{best}")
+    return spark.read.text(f"{report_dir.rstrip('/')}/{newest}")
 
 
 def print_head(df: DataFrame, rows: int = 10) -> None:

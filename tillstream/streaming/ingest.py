@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators import ingest as ing
-from tillstream.operators.ingest import LINE_KEY, MESSAGE_KEY
+from tillstream.operators.ingest import ARRIVAL, LINE_KEY, MESSAGE_KEY
 from tillstream.plans.ingest import checked_drop_lines
 from tillstream.sources.feed import ANY_AGE
 from tillstream.sources.sinks import path_exists
@@ -35,7 +35,7 @@ def new_messages(batch: DataFrame, landing_dir: str) -> DataFrame:
     so Parquet statistics skip every file landed for other offsets.
     """
     spark = batch.sparkSession
-    fresh = ing.distinct_messages(batch)
+    fresh = ing.distinct_messages(batch, ["broker_time"])
     if not path_exists(spark, landing_dir):
         return fresh
     ranges = fresh.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
@@ -58,8 +58,8 @@ def land_feed_batch(batch: DataFrame, landing_dir: str) -> None:
     """
     batch = batch.persist()
     try:
-        checked = ing.check(new_messages(batch, landing_dir), MESSAGE_KEY, "value")
-        (ing.landing_rows(checked, MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
+        checked = ing.check(new_messages(batch, landing_dir), ARRIVAL, "value")
+        (ing.landing_rows(checked, ARRIVAL).sortWithinPartitions(*MESSAGE_KEY)
             .write.mode("append").partitionBy("outcome").parquet(landing_dir))
     finally:
         batch.unpersist()
@@ -75,9 +75,9 @@ def read_landed_quarantine(spark: SparkSession, landing_dir: str, keys=MESSAGE_K
 
 
 def stream_landed_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Valid transactions as they land, as a stream (each landed file is read once)."""
+    """Valid transactions as they land, with their arrival, as a stream (each landed file is read once)."""
     landed = spark.readStream.schema(ing.FEED_LANDING_SCHEMA).option("maxFileAge", ANY_AGE).parquet(landing_dir)
-    return ing.landed_transactions(landed, MESSAGE_KEY)
+    return ing.landed_transactions(landed, ARRIVAL)
 
 
 def start_feed_ingest(feed_stream: DataFrame, landing_dir: str, checkpoint_dir: str,

@@ -18,6 +18,7 @@ from tillstream.sources import sinks
 from tillstream.sources.drops import stream_drop_folder
 from tillstream.sources.feed import read_topic_table
 from tillstream.streaming import ingest as sing
+from tillstream.streaming import live_tables
 from tillstream.streaming import reports
 
 RUN_ONCE = {"availableNow": True}
@@ -86,6 +87,31 @@ def run_stream_register_sessions(spark: SparkSession, warehouse: str) -> DataFra
     return reports.read_sessions_json(sinks.read_latest_snapshot(spark, holder["sessions"]))
 
 
+def _table_from_feed(spark: SparkSession, warehouse: str, job: str, start, read) -> DataFrame:
+    run_dir = new_run_dir(spark, job)
+    landing = land_feed_stream(spark, warehouse, run_dir)
+    start(sing.stream_landed_transactions(spark, landing), f"{run_dir}/state", RUN_ONCE).awaitTermination()
+    return read(spark, f"{run_dir}/state")
+
+
+def run_stream_latest_transactions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The latest version of every transaction on the topic; resends and corrections count once."""
+    return _table_from_feed(spark, warehouse, "stream_latest_transactions",
+                            live_tables.start_latest_transactions, live_tables.read_latest_transactions)
+
+
+def run_stream_item_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each item's takings of every hour, kept live from the topic, one nested row per item."""
+    return _table_from_feed(spark, warehouse, "stream_item_history",
+                            live_tables.start_item_history, live_tables.read_item_history)
+
+
+def run_stream_department_recent_hours(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each department's three latest hours with takings, kept live in a table of that size."""
+    return _table_from_feed(spark, warehouse, "stream_department_recent_hours",
+                            live_tables.start_department_hours, live_tables.read_department_hours)
+
+
 def run_stream_file_ingest(spark: SparkSession, drop_folder: str, run_dir: str | None = None) -> DataFrame:
     """Ingest every file of ``drop_folder`` once; returns the valid lines landed."""
     run_dir = run_dir or new_run_dir(spark, "stream_file_ingest")

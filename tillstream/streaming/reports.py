@@ -1,14 +1,11 @@
-"""Live reports: running totals in Spark state, a full snapshot every trigger.
-
-Each report keeps a streaming aggregate in complete mode (department-hour
-totals, item-hour totals, ten-minute slots of scans) in the checkpointed state store,
-with no watermark, so a row of any age counts in its own hour and may revise
-earlier results.  Every trigger hands the complete aggregate to a
-``foreachBatch`` finish that applies the same batch operators as the batch
-reports and writes the whole report as a new JSON-lines snapshot, empty ones
-included.  Ranking needs a batch frame, which is why the finish is separate.
+"""Live reports: small tables kept up to date, a full snapshot every trigger.
+
+Each report keeps a table of what it needs (a department's three latest hours, an item's last twelve, a register's
+ten-minute slots of scans; see ``tillstream.streaming.live_tables``).  A trigger rewrites only the rows that its transactions
+touch.  A row of any age counts in its own hour and may revise earlier results.  The batch operators then turn the table into the
+whole report, written as a new JSON-lines snapshot, empty ones included.
 Snapshots are numbered from the time a report starts, so those of a restarted
-report, also with a new checkpoint, follow the earlier ones.
+report, also with a new state folder, follow the earlier ones.
 """
 
 from __future__ import annotations
@@ -21,54 +18,41 @@ from tillstream.operators import departments as dep
 from tillstream.operators import items
 from tillstream.operators import registers as reg
 from tillstream.operators.registers import REGISTER
-from tillstream.plans.lagging import RETAINED_HOURS, lagging_departments_json, lagging_from_ranks
+from tillstream.plans.lagging import lagging_departments_json, lagging_from_ranks
 from tillstream.plans.registers import register_status_json
 from tillstream.plans.shooting_stars import REPORT_COLUMNS, shooting_stars_json
 from tillstream.sources import sinks
-
-DEFAULT_TRIGGER = {"processingTime": "1 minute"}
-
-
-def _start(aggregate: DataFrame, finish, checkpoint_dir: str, trigger: dict | None,
-           query_name: str | None) -> StreamingQuery:
-    writer = (aggregate.writeStream.outputMode("complete").foreachBatch(finish)
-                       .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or DEFAULT_TRIGGER)))
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.start()
+from tillstream.streaming import live_tables
 
 
-def lagging_snapshot(totals: DataFrame) -> DataFrame:
-    ranked = dep.rank_within_hour(dep.recent_hours(totals, RETAINED_HOURS))
-    return lagging_from_ranks(ranked)
+def lagging_snapshot(recent_hours: DataFrame) -> DataFrame:
+    return lagging_from_ranks(dep.rank_within_hour(recent_hours))
 
 
-def start_lagging_departments(tx_stream: DataFrame, report_dir: str, checkpoint_dir: str,
+def start_lagging_departments(tx_stream: DataFrame, report_dir: str, state_dir: str,
                               trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Department-hour totals in state; each trigger writes the lagging-departments snapshot."""
-    totals = dep.hourly_takings(tx_stream, toward_zero=True)
+    """Each trigger writes the lagging-departments snapshot; three hours per department are kept."""
     started = sinks.new_snapshot_id()
 
-    def finish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_json_snapshot(lagging_departments_json(lagging_snapshot(batch)), report_dir, started + batch_id)
+    def publish(recent_hours: DataFrame, batch_id: int) -> None:
+        sinks.write_json_snapshot(lagging_departments_json(lagging_snapshot(recent_hours)), report_dir, started + batch_id)
 
-    return _start(totals, finish, checkpoint_dir, trigger, query_name)
+    return live_tables.start_department_hours(tx_stream, state_dir, trigger, query_name, publish)
 
 
 def stars_snapshot(item_totals: DataFrame) -> DataFrame:
     return items.shooting_stars_from_item_hours(item_totals).select(*REPORT_COLUMNS)
 
 
-def start_shooting_stars(tx_stream: DataFrame, report_dir: str, checkpoint_dir: str,
+def start_shooting_stars(tx_stream: DataFrame, report_dir: str, state_dir: str,
                          trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Item-hour totals in state, never evicted; each trigger writes the shooting-stars snapshot."""
-    totals = items.item_hourly_takings(tx_stream, toward_zero=True)
+    """Each trigger writes the shooting-stars snapshot; twelve hours per item are kept."""
     started = sinks.new_snapshot_id()
 
-    def finish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_json_snapshot(shooting_stars_json(stars_snapshot(batch)), report_dir, started + batch_id)
+    def publish(item_hours: DataFrame, batch_id: int) -> None:
+        sinks.write_json_snapshot(shooting_stars_json(stars_snapshot(item_hours)), report_dir, started + batch_id)
 
-    return _start(totals, finish, checkpoint_dir, trigger, query_name)
+    return live_tables.start_recent_item_hours(tx_stream, state_dir, trigger, query_name, publish)
 
 
 def sessions_json(sessions: DataFrame) -> DataFrame:
@@ -86,20 +70,14 @@ def read_sessions_json(values: DataFrame) -> DataFrame:
         F.timestamp_millis("_r.session_end").alias("session_end"), "_r.scans")
 
 
-def start_register_reports(tx_stream: DataFrame, status_dir: str, sessions_dir: str | None, checkpoint_dir: str,
+def start_register_reports(tx_stream: DataFrame, status_dir: str, sessions_dir: str | None, state_dir: str,
                            trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Ten-minute slots of scans in state; each trigger writes the register-status snapshot
-    (and, when ``sessions_dir`` is given, the sessions snapshot)."""
-    slots = reg.scan_slots(tx_stream)
+    """Each trigger writes the register-status snapshot (and, when ``sessions_dir`` is given, the sessions snapshot)."""
     started = sinks.new_snapshot_id()
 
-    def finish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            sinks.write_json_snapshot(register_status_json(reg.status_lists(batch)), status_dir, started + batch_id)
-            if sessions_dir:
-                sinks.write_json_snapshot(sessions_json(reg.sessions(batch)), sessions_dir, started + batch_id)
-        finally:
-            batch.unpersist()
+    def publish(slots: DataFrame, batch_id: int) -> None:
+        sinks.write_json_snapshot(register_status_json(reg.status_lists(slots)), status_dir, started + batch_id)
+        if sessions_dir:
+            sinks.write_json_snapshot(sessions_json(reg.sessions(slots)), sessions_dir, started + batch_id)
 
-    return _start(slots, finish, checkpoint_dir, trigger, query_name)
+    return live_tables.start_scan_slots(tx_stream, state_dir, trigger, query_name, publish)
