@@ -1,6 +1,6 @@
 import random
 
-from builders import at_ms, tx_rows
+from builders import BASE_HOUR, at_hour, at_ms, tx_rows
 
 from tillstream.operators import registers as reg
 from tillstream.plans import registers as plans
@@ -127,3 +127,27 @@ def test_line_items_are_scanned_once(spark, data_root):
     for run in (plans.run_register_status, plans.run_register_sessions, plans.run_register_idle_summary):
         plan = run(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan") == 1
+
+
+def test_peak_registers_equal_brute_force(spark):
+    draw = random.Random(12)
+    minutes = {(store, register): sorted(draw.sample(range(0, 400), draw.choice([1, 8, 60])))
+               for store in ("1", "2", None) for register in ("1", "2", "3", None)}
+    minutes["1", "edge"] = [50, 60, 70, 120, 180]  # a session that ends where an hour starts, and lone scans at full hours
+    minutes["1", "touch"] = [70, 75]  # starts at the instant at which another session ends
+    tx = tx_rows(spark, [{"order_time": at_hour(BASE_HOUR, m), "store_number": store, "register": register}
+                         for (store, register), scans in minutes.items() for m in scans])
+    sessions = []
+    for (store, _), scans in minutes.items():
+        starts = [m for i, m in enumerate(scans) if not i or m - scans[i - 1] > 10]
+        ends = [m for i, m in enumerate(scans) if i == len(scans) - 1 or scans[i + 1] - m > 10]
+        sessions += [(store, a, b) for a, b in zip(starts, ends, strict=True)]
+    expected = {}
+    for store in {s for s, _, _ in sessions}:
+        for minute in range(420):
+            active = sum(s == store and a <= minute <= b for s, a, b in sessions)
+            if active > expected.get((store, minute // 60), (0, 0))[0]:
+                expected[store, minute // 60] = (active, minute)
+    got = {(r.store_number, r.epoch_hour - BASE_HOUR): (r.peak_registers, (r.peak_time.timestamp() - BASE_HOUR * 3600) / 60)
+           for r in reg.peak_active(reg.sessions(reg.scan_slots(tx))).collect()}
+    assert got == expected

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.time import epoch_millis
+from tillstream.functions.time import MS_PER_HOUR, epoch_hour, epoch_millis
 
 REGISTER = ["store_number", "register"]
 IDLE_MS = 600_000
@@ -102,3 +102,25 @@ def scan_lists(tx: DataFrame, by_day: bool = False) -> DataFrame:
                   .agg(F.sort_array(F.collect_list(F.struct("order_time", "scans"))).alias("_times")))
     return lists.select(*keys, F.flatten(F.transform(
         "_times", lambda x: F.array_repeat(x["order_time"], x["scans"].cast("int")))).alias("scan_times"))
+
+
+def peak_active(sessions: DataFrame) -> DataFrame:
+    """Per store and hour with an active register: the most registers active at one instant, and the first such instant.
+
+    A register is active from the start of a session to its end, both included.  Sessions are cut at full hours, so each
+    hour of a store is swept on its own; what goes on into the next hour starts there again.  A register has at most
+    seven pieces in an hour, however many scans it carries.
+    """
+    hours = F.sequence(epoch_hour("session_start"), epoch_hour("session_end"))
+    pieces = sessions.select("store_number", "session_start", "session_end", F.explode(hours).alias("epoch_hour"))
+    begin = F.greatest("session_start", F.timestamp_millis(F.col("epoch_hour") * MS_PER_HOUR))
+    goes_on = F.col("epoch_hour") < epoch_hour("session_end")
+    changes = F.array(F.struct(begin.alias("time"), F.lit(1).alias("change")),
+                      F.struct(F.when(~goes_on, F.col("session_end")).alias("time"), F.lit(-1).alias("change")))
+    events = pieces.select("store_number", "epoch_hour", F.inline(changes)).where(F.col("time").isNotNull())
+    # Starts come before ends at the same instant, as both instants are active.
+    by_time = Window.partitionBy("store_number", "epoch_hour").orderBy("time", F.col("change").desc())
+    active = events.withColumn("active", F.sum("change").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    first = Window.partitionBy("store_number", "epoch_hour").orderBy(F.col("active").desc(), "time")
+    return (active.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+            .select("store_number", "epoch_hour", F.col("active").alias("peak_registers"), F.col("time").alias("peak_time")))

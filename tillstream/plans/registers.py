@@ -109,6 +109,11 @@ def run_store_idle_gap_percentiles(spark: SparkSession, warehouse: str) -> DataF
     return store_idle_gap_percentiles(tables.transactions(spark, warehouse))
 
 
+def run_store_peak_registers(spark: SparkSession, warehouse: str) -> DataFrame:
+    """For staffing: the most registers each store had active at once in every hour, and when that was first reached."""
+    return reg.peak_active(register_sessions(tables.transactions(spark, warehouse)))
+
+
 def run_register_status_json(spark: SparkSession, warehouse: str, report_dir: str | None = None) -> DataFrame:
     """Write the report as a JSON-lines snapshot and return the lines written."""
     report_dir = report_dir or f"{shared_dir(spark)}/reports/register_status"
