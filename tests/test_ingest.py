@@ -1,4 +1,5 @@
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -88,6 +89,39 @@ CASES = [
 ]
 
 
+def _bare(**numbers):
+    """The line item with bare numbers, spelled as given."""
+    text = _with(**{field: f"<{field}>" for field in numbers})
+    for field, number in numbers.items():
+        text = text.replace(f'"<{field}>"', number)
+    return text
+
+
+BARE_NUMBERS = [
+    (_bare(amount="1.50"), "1.50", None), (_bare(amount="1E3"), "1E3", None), (_bare(amount="-0.0"), "-0.0", None),
+    (_bare(amount="12345678901234.5678"), "12345678901234.5678", None),
+    (_bare(amount="12345678901234.56789"), "12345678901234.56789", msg.BAD_AMOUNT),
+    (_bare(amount="0.00001"), "0.00001", msg.BAD_AMOUNT), (_bare(order_time="1.5e12", amount="2.0"), "2.0", msg.BAD_TIME),
+    (_bare(store_number="1", register="43 ", amount=" 7.10 "), "7.10", None),
+    (_bare(amount="01.5"), None, msg.MALFORMED), (_bare(amount="1."), None, msg.MALFORMED), (_bare(amount="+1"), None, msg.MALFORMED),
+    (_bare(amount="1.5").replace("{", '{"extra": {"a": 1.50, "b": "}"}, "more": [2.50, "]"], "x": 3.0, ', 1), "1.5", None),
+    (_with(name='5: "1.50", 3', description="\\" * 50_000 + "7:1.50 " * 50_000, amount="1.50"), "1.50", None),
+    (_bare(amount="1.50")[:-60], None, msg.MALFORMED),
+]
+
+
+def test_bare_numbers_keep_their_text(spark):
+    feed = spark.createDataFrame([(0, i, text) for i, (text, _, _) in enumerate(BARE_NUMBERS)], "partition int, offset bigint, value string")
+    rows = {r.offset: r for r in ing.check(feed, ["partition", "offset"], "value").collect()}
+    for i, (text, amount, error) in enumerate(BARE_NUMBERS):
+        assert rows[i].error == error, text[:200]
+        if amount:
+            assert rows[i].amount == amount
+            if error is None:
+                assert rows[i].amount_value == Decimal(amount)
+    assert rows[12]["name"] == '5: "1.50", 3'
+
+
 @pytest.fixture(scope="module")
 def checked(spark):
     rows = [(0, i, v) for i, (v, _) in enumerate(CASES)]

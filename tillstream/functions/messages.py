@@ -51,11 +51,29 @@ _NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NUMERAL_PARTS = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
 
 
+# A bare number of a JSON object, after all that stands before it: other characters, strings, and lists or objects
+# with none inside.  The loops are possessive, so long messages need no deep stack.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_BEFORE = (rf"(?:[^\"0-9\[\]{{}}-]++|{_STRING}|\{{(?:[^{{}}\"]++|{_STRING})*+\}}|\[(?:[^\[\]\"]++|{_STRING})*+\])*+")
+_BARE_NUMBER = (rf"(?s)\G((?:^\s*+\{{)?+{_BEFORE})"
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}])")
+
+
+def quote_numbers(text: Column) -> Column:
+    """A JSON object's text with its bare numbers put in quotes, so that parsing keeps their exact text.
+
+    Without this ``1.50`` would become ``1.5`` and long amounts would be rounded.  Text that isn't a valid number stays as
+    it is, so what is malformed remains so.
+    """
+    may_have_one = text.rlike(r":\s*+-?[0-9]")
+    return F.when(may_have_one, F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def parse_fields(text: Column) -> Column:
     """Struct of the ten fields as text (JSON strings unescaped, bare numbers
     and booleans as their JSON text, absent or null as null) plus the
     corrupt-record marker."""
-    return F.from_json(text, _RAW_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(quote_numbers(text), _RAW_SCHEMA, _JSON_OPTIONS)
 
 
 def order_time_millis(raw: Column) -> Column:

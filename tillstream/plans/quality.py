@@ -29,12 +29,14 @@ def repeated_transaction_ids(tx: DataFrame) -> DataFrame:
 
     Rows are first reduced to one per distinct version of an id (all ten
     columns, nulls equal) with a row count, so an id copied very often is
-    combined map-side before its rows move.  A version moves as its SHA-256,
-    which spares the shuffle the long descriptions.
+    combined map-side before its rows move.  A version moves as two 64-bit
+    hashes of its columns, which spares the shuffle the long descriptions.
     """
-    version = F.sha2(F.to_json(F.struct(*TRANSACTION_FIELDS), {"ignoreNullFields": "false"}), 256)
+    # Hashing passes over nulls, so a text of flags tells which columns have one.
+    nulls = F.concat(*[F.when(F.col(name).isNull(), "1").otherwise("0") for name in TRANSACTION_FIELDS])
+    version = [F.xxhash64(F.lit(seed), nulls, *TRANSACTION_FIELDS).alias(f"_version{seed}") for seed in (0, 1)]
     versions = (tx.where(F.col("id").isNotNull())
-                  .groupBy("id", "amount", version.alias("_version")).agg(F.count(F.lit(1)).alias("_rows")))
+                  .groupBy("id", "amount", *version).agg(F.count(F.lit(1)).alias("_rows")))
     return (versions.groupBy("id")
                     .agg(F.sum("_rows").cast("bigint").alias("copies"),
                          F.count(F.lit(1)).alias("versions"),
