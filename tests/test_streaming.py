@@ -58,13 +58,33 @@ def test_feed_ingest_with_restart_equals_batch(spark, warehouse, tmp_path):
 def test_replayed_batch_is_not_landed_twice(spark, warehouse, tmp_path):
     feed = tables.feed(spark, warehouse)
     landing = str(tmp_path / "landing")
-    sing.land_feed_batch(feed.where("offset % 2 = 0"), landing)
-    sing.land_feed_batch(feed, landing)
-    sing.land_feed_batch(feed, landing)
+    sing.land_feed_batch(feed.where("offset % 2 = 0"), landing, 0)
+    for batch_id in (1, 1, 0):  # a replay, and a new checkpoint that starts again at 0
+        sing.land_feed_batch(feed, landing, batch_id)
     landed = spark.read.parquet(landing)
     assert landed.count() == feed.select("partition", "offset").distinct().count()
 
 
+def test_messages_of_a_failed_attempt_are_not_landed_twice(spark, warehouse, tmp_path):
+    feed, landing = tables.feed(spark, warehouse).distinct(), str(tmp_path / "landing")
+    feed.where("offset % 3 = 0").write.parquet(f"{landing}/batch=0")  # landed, but stopped before the index was written
+    sing.land_raw_batch(feed, landing, 0)
+    assert not diff(sing.read_landed_messages(spark, landing).collect(), feed.collect())
+
+
+def test_replay_opens_only_the_folders_of_its_offsets(spark, warehouse, tmp_path):
+    feed, landing = tables.feed(spark, warehouse).distinct(), str(tmp_path / "landing")
+    low, high = feed.where("partition = 0").agg(F.min("offset"), F.max("offset")).first()
+    step = (high - low) // 4 + 1
+    for batch_id in range(4):
+        sing.land_raw_batch(feed.where(F.floor((F.col("offset") - low) / step) == batch_id), landing, batch_id)
+    first, until = low + step + 2, low + step + 20
+    replayed = sing.replay_messages(spark, landing, 0, first, until)
+    assert {path.split("/batch=")[1][0] for path in replayed.inputFiles()} == {"1"}
+    assert not diff(replayed.collect(), feed.where((F.col("partition") == 0) & F.col("offset").between(first, until)).collect())
+    assert sing.replay_messages(spark, landing, 0, high + 1, high + 9).collect() == []
+
+
 def test_live_reports_equal_batch_reports_with_late_files(spark, warehouse, tmp_path):
     landing = str(tmp_path / "landing")
     parts = _split_feed(spark, warehouse, str(tmp_path / "parts"), 4)

@@ -1,14 +1,11 @@
 """Streaming ingestion: the topic and the file drops, landed exactly once.
 
-Topic messages are validated in each micro-batch and appended to the landing
-folder (``outcome=valid`` is the transactions table, ``outcome=quarantined``
-the dead-letter table).  A message is identified by (partition, offset):
-each batch is de-duplicated and anti-joined with the keys already landed in
-the batch's offset ranges, so a batch replayed after a failure, or a message
-delivered twice, is never landed twice.  The scan of landed keys is bounded by
-each topic partition's offset range in the batch; files are written sorted by
-(partition, offset), so Parquet statistics prune to the files written for
-those offsets.
+Topic messages are validated in each micro-batch and land in the batch's own folder
+(``outcome=valid`` is the transactions table, ``outcome=quarantined``
+the dead-letter table).  A message is identified by (partition, offset);
+an index of offset ranges (``tillstream.sources.landing``) names the folders that may already
+hold a batch's messages, so a batch replayed after a failure, or a message
+delivered twice, is never landed twice, and no other folder is opened.
 
 File drops need no key check: the file source records every file it has
 processed in the checkpoint and the Parquet sink commits each batch once.
@@ -24,45 +21,28 @@ from tillstream.operators import ingest as ing
 from tillstream.operators.ingest import ARRIVAL, LINE_KEY, MESSAGE_KEY
 from tillstream.plans.ingest import checked_drop_lines
 from tillstream.sources.feed import ANY_AGE
-from tillstream.sources.sinks import path_exists
-
-
-def new_messages(batch: DataFrame, landing_dir: str) -> DataFrame:
-    """Distinct messages of ``batch`` that are not in the landing folder yet.
-
-    Landed keys are read only within each topic partition's offset range of
-    this batch (one small row per topic partition comes back to the driver),
-    so Parquet statistics skip every file landed for other offsets.
-    """
-    spark = batch.sparkSession
-    fresh = ing.distinct_messages(batch, ["broker_time"])
-    if not path_exists(spark, landing_dir):
-        return fresh
-    ranges = fresh.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-    if not ranges:
-        return fresh
-    in_batch = None
-    for r in ranges:
-        part = F.col("partition").isNull() if r["partition"] is None else F.col("partition") == r["partition"]
-        cond = part & F.col("offset").between(r["lo"], r["hi"])
-        in_batch = cond if in_batch is None else in_batch | cond
-    landed = spark.read.schema(ing.FEED_LANDING_SCHEMA).parquet(landing_dir).where(in_batch).select(*MESSAGE_KEY)
-    return fresh.join(landed, MESSAGE_KEY, "left_anti")
-
-
-def land_feed_batch(batch: DataFrame, landing_dir: str) -> None:
-    """Validate one micro-batch of topic messages and append both outcomes.
-
-    The batch is persisted because it is read twice: once for its offset
-    range and once for the write.
-    """
-    batch = batch.persist()
-    try:
-        checked = ing.check(new_messages(batch, landing_dir), ARRIVAL, "value")
+from tillstream.sources.landing import land_messages, read_offsets
+from tillstream.sources.tables import FEED_SCHEMA
+
+
+def land_feed_batch(batch: DataFrame, landing_dir: str, batch_id: int) -> None:
+    """Validate one micro-batch of topic messages and land both outcomes."""
+
+    def write(messages: DataFrame, folder: str) -> None:
+        checked = ing.check(messages, ARRIVAL, "value")
         (ing.landing_rows(checked, ARRIVAL).sortWithinPartitions(*MESSAGE_KEY)
-            .write.mode("append").partitionBy("outcome").parquet(landing_dir))
-    finally:
-        batch.unpersist()
+            .write.mode("append").partitionBy("outcome").parquet(folder))
+
+    land_messages(ing.distinct_messages(batch, ["broker_time"]), landing_dir, batch_id, write)
+
+
+def land_raw_batch(batch: DataFrame, landing_dir: str, batch_id: int) -> None:
+    """Land one micro-batch of topic messages just as received."""
+
+    def write(messages: DataFrame, folder: str) -> None:
+        messages.sortWithinPartitions(*MESSAGE_KEY).write.mode("append").parquet(folder)
+
+    land_messages(batch.select(*FEED_SCHEMA.names).distinct(), landing_dir, batch_id, write)
 
 
 def read_landed_transactions(spark: SparkSession, landing_dir: str, keys=MESSAGE_KEY) -> DataFrame:
@@ -81,10 +61,10 @@ def stream_landed_transactions(spark: SparkSession, landing_dir: str) -> DataFra
 
 
 def start_feed_ingest(feed_stream: DataFrame, landing_dir: str, checkpoint_dir: str,
-                      trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Start landing the topic.  ``trigger`` defaults to one batch per minute."""
+                      trigger: dict | None = None, query_name: str | None = None, land=land_feed_batch) -> StreamingQuery:
+    """Start landing the topic.  ``trigger`` defaults to one batch per minute; ``land_raw_batch`` as ``land`` keeps messages unparsed."""
     writer = (feed_stream.writeStream
-                         .foreachBatch(lambda batch, _batch_id: land_feed_batch(batch, landing_dir))
+                         .foreachBatch(lambda batch, batch_id: land(batch, landing_dir, batch_id))
                          .option("checkpointLocation", checkpoint_dir)
                          .trigger(**(trigger or {"processingTime": "1 minute"})))
     if query_name:
@@ -92,6 +72,16 @@ def start_feed_ingest(feed_stream: DataFrame, landing_dir: str, checkpoint_dir:
     return writer.start()
 
 
+def read_landed_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """All messages landed unparsed."""
+    return spark.read.schema(FEED_SCHEMA).parquet(landing_dir).select(*FEED_SCHEMA.names)
+
+
+def replay_messages(spark: SparkSession, landing_dir: str, partition: int, first: int, last: int) -> DataFrame:
+    """Messages landed unparsed, of one topic partition from offset ``first`` to ``last``; opens only the folders that hold them."""
+    return read_offsets(spark, landing_dir, FEED_SCHEMA, partition, first, last)
+
+
 def start_file_ingest(lines_stream: DataFrame, landing_dir: str, checkpoint_dir: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Start landing dropped files: valid lines to the transactions table, the rest to quarantine."""

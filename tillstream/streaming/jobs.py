@@ -38,6 +38,14 @@ def run_stream_ingest_feed(spark: SparkSession, warehouse: str) -> DataFrame:
     return sing.read_landed_transactions(spark, landing)
 
 
+def run_stream_land_feed(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every message of the topic, landed once and unparsed."""
+    run_dir = new_run_dir(spark, "stream_land_feed")
+    sing.start_feed_ingest(read_topic_table(spark, warehouse), f"{run_dir}/landing", f"{run_dir}/checkpoints/land", RUN_ONCE,
+                           land=sing.land_raw_batch).awaitTermination()
+    return sing.read_landed_messages(spark, f"{run_dir}/landing")
+
+
 def run_stream_bad_records(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rejected messages landed in quarantine by the streaming ingestion."""
     landing = land_feed_stream(spark, warehouse, new_run_dir(spark, "stream_bad_records"))
