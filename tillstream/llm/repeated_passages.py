@@ -241,5 +241,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def run_repeated_passages(spark, warehouse: str) -> DataFrame:
-    """Repeated passages of all ``documents``: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
-    return remove_repeated_passages(read_table(spark, warehouse, "documents")).drop("kept")
+    """Repeated passages of all ``documents``: doc_id, n_bytes, n_removed, n_spans, kept_sha256, text.
+
+    ``text`` is what remains; a character cut in two becomes U+FFFD.
+    """
+    found = remove_repeated_passages(read_table(spark, warehouse, "documents"))
+    return found.select(*[name for name in found.columns if name != "kept"], F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -27,11 +27,11 @@ WINDOW = 20
 CLASSES = {
     "hex_entropy": (r"[0-9A-Fa-f]{20,}", {r"[A-F]": 3.0}),
     "base64_entropy": (r"[A-Za-z0-9+/_=-]{20,}", {
-        r"(?=.*[0-9])(?=.*[a-z]).*[A-Z]": 3.7,
+        r"^(?=.*[0-9])(?=.*[a-z]).*[A-Z]": 3.7,
         r"^([0-9a-f]+|[0-9A-F]+)$": math.inf,
-        r"(?=.*[a-z]).*[A-Z]": 3.55,
-        r"(?=.*[0-9]).*[a-z]": 3.4,
-        r"(?=.*[0-9]).*[A-Z]": 3.3,
+        r"^(?=.*[a-z]).*[A-Z]": 3.55,
+        r"^(?=.*[0-9]).*[a-z]": 3.4,
+        r"^(?=.*[0-9]).*[A-Z]": 3.3,
         r"[A-Za-z]": 3.2,
     }),
 }
@@ -39,15 +39,18 @@ CLASSES = {
 _UNUSUAL = (r"(?i:[jq][b-df-hj-np-tv-xz]|v[b-df-hjkmnp-qs-tv-xz]|[b-df-hjkmp-qtv-xz]x|[cfgkmpqtvwxz]j|[bfgjkmpvwxz]q|w[fgjpqvxz]"
             r"|c[bdfgjmpvwx])")
 _LETTERS = rf"(?:(?!{_UNUSUAL})[a-z])"
-# A short word, a word of any length or several in camel case, or a number.
-_PART = rf"(?:[A-Za-z]?[a-z]{{0,14}}|[A-Z]?{_LETTERS}++(?:[A-Z]{_LETTERS}++)*+|[0-9]{{1,8}})"
-# Identifiers, words, words joined by signs, paths, names of constants, and placeholders are not secrets.
+_SIGNS = r"[-_/=+]"
+# A short word, a word of any length or several in camel case, or a number; up to a sign or the end.
+_PART = (rf"(?>(?:[A-Za-z]?[a-z]{{0,14}}|[A-Z]?{_LETTERS}++(?:[A-Z]{_LETTERS}++)*+|[0-9]{{1,8}})(?={_SIGNS}|$))")
+_LOWER_PART = rf"(?>[a-z]{{1,15}}[0-9]{{0,4}}(?={_SIGNS}|$))"
+# Identifiers, words, words joined by signs, paths, names of constants, and placeholders are not secrets.  The loops over
+# parts are possessive: they need no deep stack, and signs alone tell where a part ends.
 ALLOWED = [
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    rf"^{_PART}([-_/=+]+{_PART})*$",
-    r"^([a-z]{1,15}[0-9]{0,4})?([-_/=+]+([a-z]{1,15}[0-9]{0,4}|[0-9]{1,8}|$))*$",
-    r"^[A-Z]{1,15}([-_/=+]+([A-Z]{1,15}|[0-9]{1,4}))+$",
-    rf"^(?:(?!{_UNUSUAL})[A-Z])+$",
+    rf"^{_PART}(?:{_SIGNS}++{_PART})*+$",
+    rf"^{_LOWER_PART}?+(?:{_SIGNS}++(?:{_LOWER_PART}|[0-9]{{1,8}}(?={_SIGNS}|$)|$))*+$",
+    rf"^[A-Z]{{1,15}}(?:{_SIGNS}++(?:[A-Z]{{1,15}}|[0-9]{{1,4}})(?={_SIGNS}|$))++$",
+    rf"^(?:(?!{_UNUSUAL})[A-Z])++$",
     r"(?i)(example|placeholder|changeme|xxxx|abcdefgh|12345678)",
 ]
 KINDS = ["assign", "access", "hex", *CLASSES]
@@ -85,26 +88,39 @@ def _add_matches(df: DataFrame, kind: str, pattern: str) -> DataFrame:
     return df.withColumn(kind, F.coalesce(F.filter(spans, lambda x: x["match"].isNotNull()), none)).drop("found", "gaps", "steps", "before")
 
 
-def most_entropy(text: Column) -> Column:
-    """Largest Shannon entropy of a window of ``WINDOW`` characters of an ASCII string, in bits per character."""
+def _block_entropy(text: Column) -> Column:
+    """Largest entropy of a window in a short string."""
     weights = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)])
     first, last = ord("+"), ord("z")
-    code = lambda at: F.ascii(F.substring(text, at, F.lit(1))) - first
+    codes = F.transform(F.split(text, ""), lambda character: F.ascii(character) - first)
+    earlier = F.slice(F.concat(F.array_repeat(F.lit(-1), WINDOW), codes), 1, F.char_length(text))
+    steps = F.zip_with(codes, earlier, lambda entering, leaving: F.struct(entering.alias("entering"), leaving.alias("leaving")))
     start = F.struct(F.array_repeat(F.lit(0), last - first + 1).alias("counts"), F.lit(0.0).alias("sum"),
-                     F.lit(WINDOW * math.log2(WINDOW)).alias("least"))
+                     F.lit(WINDOW * math.log2(WINDOW)).alias("least"), F.lit(1).alias("at"))
 
-    def slide(state: Column, at: Column) -> Column:
-        entering, counts = code(at), state["counts"]
-        leaving = F.when(at > WINDOW, code(at - WINDOW)).otherwise(-1)
+    def slide(state: Column, step: Column) -> Column:
+        entering, leaving, counts = step["entering"], step["leaving"], state["counts"]
+        weight = lambda code, more: F.get(weights, F.get(counts, code) + more) - F.get(weights, F.get(counts, code))
         change = F.when(entering == leaving, 0.0).otherwise(
-            F.get(weights, F.get(counts, entering) + 1) - F.get(weights, F.get(counts, entering))
-            + F.when(leaving >= 0, F.get(weights, F.get(counts, leaving) - 1) - F.get(weights, F.get(counts, leaving))).otherwise(0.0))
+            weight(entering, 1) + F.when(leaving >= 0, weight(leaving, -1)).otherwise(0.0))
         new = F.transform(counts, lambda c, i: c + (i == entering).cast("int") - (i == leaving).cast("int"))
-        return F.struct(new.alias("counts"), (state["sum"] + change).alias("sum"),
-                        F.when(at >= WINDOW, F.least(state["least"], state["sum"] + change)).otherwise(state["least"]).alias("least"))
+        total = state["sum"] + change
+        return F.struct(new.alias("counts"), total.alias("sum"),
+                        F.when(state["at"] >= WINDOW, F.least(state["least"], total)).otherwise(state["least"]).alias("least"),
+                        (state["at"] + 1).alias("at"))
+
+    return math.log2(WINDOW) - F.aggregate(steps, start, slide)["least"] / WINDOW
+
 
-    least = F.aggregate(F.sequence(F.lit(1), F.char_length(text)), start, slide)["least"]
-    return math.log2(WINDOW) - least / WINDOW
+def most_entropy(text: Column) -> Column:
+    """Largest Shannon entropy of a window of ``WINDOW`` characters of an ASCII string, in bits per character.
+
+    The string is cut into blocks that overlap by a window, so the time grows with its length and not faster.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(f".{{1,{_BLOCK}}}"), F.lit(0))
+    following = F.slice(pieces, 2, F.greatest(F.size(pieces), F.lit(1)))
+    blocks = F.zip_with(pieces, following, lambda piece, more: F.concat(piece, F.coalesce(F.left(more, F.lit(WINDOW - 1)), F.lit(""))))
+    return F.array_max(F.transform(blocks, _block_entropy))
 
 
 def _suspicious(kind: str) -> Callable[[Column], Column]:
