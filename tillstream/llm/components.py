@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.storage import stored
+from tillstream.llm.storage import free_finished, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,6 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = (large.join(low, "v").where("u != m").select(F.col("u").alias("v"), F.col("m").alias("u"))
                  .union(low.select("v", F.col("m").alias("u"))).distinct())
         tree = stored(small, "components")
+        free_finished(tree.sparkSession)
         before, state = state, _state(tree)
         if state == before:
             roots = tree.select(F.col("u").alias("node"), F.col("u").alias("root")).distinct()

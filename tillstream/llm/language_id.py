@@ -58,8 +58,8 @@ class LanguageModels:
     following: np.ndarray  # context, symbol -> the longest known context after it
     bits: np.ndarray  # context, symbol -> code length in each language
 
-    def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Bits of each text (rows) in each language (columns)."""
+    def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bits of each text (rows) in each language (columns), and how many bytes of each text were coded."""
         out = np.zeros((len(offsets) - 1, len(self.languages)))
         coded, at, owners = _coded_bytes(data, offsets)
         symbols = self.symbols[coded]
@@ -72,7 +72,7 @@ class LanguageModels:
             first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
             bits = self.bits.reshape(-1, len(self.languages)).take(context * width + symbols[here], axis=0)
             out[own[first]] += np.add.reduceat(bits, first, axis=0, dtype=float)
-        return out
+        return out, np.bincount(owners, minlength=len(out))
 
 
 def build_models(grams: np.ndarray, languages: np.ndarray, counts: np.ndarray) -> LanguageModels:
@@ -123,7 +123,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     rows = (labelled.select(F.col(lang_col).alias("lang"), F.lower(text_col).alias("text"))
             .where("lang is not null and text rlike '\\\\p{L}'").withColumn("draw", F.xxhash64("text")))
     rates = rows.groupBy("lang").agg((F.lit(texts) / F.approx_count_distinct("draw")).alias("rate"))
-    sample = (rows.join(rates, "lang").where(F.pmod("draw", F.lit(1 << 20)) < F.col("rate") * (1 << 20))
+    # The rates have one row per language.
+    sample = (rows.join(F.broadcast(rates), "lang").where(F.pmod("draw", F.lit(1 << 20)) < F.col("rate") * (1 << 20))
               .select("lang", "text").distinct())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,15 +150,16 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
 
 def identify(docs: DataFrame, models: LanguageModels | None, text_col: str = "text",
              keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` of ``docs`` (all by default) with ``lang_pred`` and ``score``, which replace namesakes.
+    """The columns ``keep`` of ``docs`` (all by default) with ``lang_pred``, ``score`` and ``byte_bits``, which replace namesakes.
 
     ``lang_pred`` is a language of ``models``, the first by name among equals, or ``und`` for a null text, a text
     without letters, or without models.  ``score`` is its probability if all languages are equally likely
-    beforehand; 0 for ``und``.
+    beforehand; 0 for ``und``.  ``byte_bits`` is the code length per coded byte in that language, which is high for text in
+    no known language; null for ``und``.
     """
-    kept = without(docs.select(*[f"`{name}`" for name in keep or docs.columns]), ["lang_pred", "score"])
+    kept = without(docs.select(*[f"`{name}`" for name in keep or docs.columns]), ["lang_pred", "score", "byte_bits"])
     if models is None:
-        return kept.select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return kept.select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("byte_bits"))
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,18 +168,19 @@ def identify(docs: DataFrame, models: LanguageModels | None, text_col: str = "te
         for batch in batches:
             text = batch.column(batch.num_columns - 1)
             for first, end, data, offsets in text_groups(text):
-                lengths = models.code_lengths(data, offsets)
+                lengths, coded = models.code_lengths(data, offsets)
                 known = np.diff(offsets) > 0
                 best = np.where(known, lengths.argmin(axis=1), len(models.languages))
                 score = known / np.exp2(lengths.min(axis=1, keepdims=True) - lengths).sum(axis=1)
                 part = batch.slice(first, end - first)
-                yield pa.record_batch([*part.columns[:-1], names.take(pa.array(best)), pa.array(score)],
-                                      [*part.schema.names[:-1], "lang_pred", "score"])
+                bits = pa.array(lengths.min(axis=1) / np.maximum(coded, 1), mask=~known)
+                yield pa.record_batch([*part.columns[:-1], names.take(pa.array(best)), pa.array(score), bits],
+                                      [*part.schema.names[:-1], "lang_pred", "score", "byte_bits"])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema)
     text = F.when(F.col(f"`{text_col}`").rlike("\\p{L}"), F.lower(f"`{text_col}`")).alias("coded_text")
     return (docs.select(*[f"`{name}`" for name in kept.columns], text)
-            .mapInArrow(predict, f"{fields}lang_pred string, score double"))
+            .mapInArrow(predict, f"{fields}lang_pred string, score double, byte_bits double"))
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -185,6 +188,15 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4 == 2, F.lit(False))
 
 
+def greatest_byte_bits(labelled: DataFrame, models: LanguageModels | None, lang_col: str = "lang", text_col: str = "text") -> float:
+    """Code length per byte beyond which a text is in no language of ``models``.
+
+    It is twice what 99 of 100 texts of known language need; take ``labelled`` texts that the models were not trained on.
+    """
+    measured = identify(labelled.where(F.col(lang_col).isNotNull()), models, text_col, keep=[lang_col])
+    return 2 * (measured.agg(F.percentile_approx("byte_bits", 0.99)).first()[0] or float("inf"))
+
+
 def run_language_id(spark, warehouse: str) -> DataFrame:
     """Language of every text of ``documents``: doc_id, held_out, lang_pred, score."""
     docs = read_table(spark, warehouse, "documents")

@@ -207,8 +207,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     finer = (mixed.where(F.col("n") > SMALL_BUCKET).dropDuplicates(["id"])
              .select("id", "crowd", F.explode(several).alias("key")))
     rest = stored(compared.union(led(finer)).distinct().join(tried, ["a", "b"], "left_anti"), "near_duplicates")
-    links = links.union(verified(rest))
-    roots = connected_components(links)
+    more = verified(rest)
+    links = links.union(more)
+    # The components found so far stand for their links.
+    roots = connected_components(more.select("a", "b").union(roots.select("node", "root")))
     degrees = (links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node")))
                .groupBy("node").agg(F.count("*").alias("links")))
     found = roots.join(degrees, "node").withColumnRenamed("node", "class_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.session import new_run_dir
@@ -23,6 +23,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_finished(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files and broadcasts of finished steps, in a job of many steps.
+
+    Its cleaner does so once the objects behind them are garbage, which may take half an hour to be noticed otherwise.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """``df`` less the columns that share a name, in any case, with ``names``."""
     taken = {name.lower() for name in names}
