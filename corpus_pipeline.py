@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.decontamination import contaminated
-from tillstream.llm.language_id import UNDETERMINED, identify, train
+from tillstream.llm.language_id import greatest_byte_bits, held_out, identify, train
 from tillstream.llm.mixing import mix_sources
 from tillstream.llm.near_duplicates import near_duplicates
 from tillstream.llm.sharding import shard_by_size
 from tillstream.llm.storage import stored
 from tillstream.sources.tables import read_table
 
-# A document is rejected if its most likely language is less likely than all others together.
-LEAST_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language; a missing ``lang`` is filled with the language found."""
-    found = identify(docs, train(docs))
-    return (found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
+    """Drop documents in no known language; a missing ``lang`` is filled with the language found.
+
+    A document stays if its code is not much longer than those of labelled documents that the models have not seen.
+    """
+    models = train(docs.where(~held_out()))
+    found = identify(docs, models)
+    return (found.where(F.col("byte_bits") <= greatest_byte_bits(docs.where(held_out()), models))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 
 
