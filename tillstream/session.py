@@ -8,13 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for epoch-hour arithmetic, ANSI semantics
-# (conversions use try_* functions explicitly), adaptive execution so that
-# shuffle partitions are coalesced and skewed joins split at run time, and the
-# RocksDB state store, because the live reports keep their state for all time
-# and it must live on local disk rather than on the executor heap.
+# (conversions use try_* functions explicitly), and adaptive execution so that
+# shuffle partitions are coalesced and skewed joins split at run time.
 SESSION_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
