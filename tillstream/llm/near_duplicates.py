@@ -9,15 +9,15 @@ verified with the exact weighted similarity.
 * Document frequencies cover all documents.  They are kept in a fixed number of counters, so that a shingle may
   count up to (words per document / counters) of all documents too many, whatever the size of the corpus.
 * Groups of any size.  Exact copies collapse first.  Members of a band's bucket are compared with the bucket's
-  leader.  Where a bucket then still holds several groups, small buckets are compared in full; members of large
-  ones meet further leaders in finer buckets, made of two and of three bands.  The work grows with the number of
-  texts, not with the square of a group.
+  leader, which joins most of a group of copies at the cost of one comparison each.
+* No link is lost in buckets that then still hold several groups.  Their texts list their rarest shingles, up to
+  the point where the rest weighs less than the similarity asks for.  Two texts as similar as that share a listed
+  shingle, so those of different groups that share one are compared, and no others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,11 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 10, 4  # two texts of similarity 0.8 share a band with probability 0.995
 IDF_SHARE = 0.1
 COUNTER_BITS = 18
-SMALL_BUCKET = 32
 # Candidates that agree in fewer samples than this share of all are not verified: at similarity 0.8, a chance of 1e-6.
 LEAST_AGREEMENT = 0.5
 
+ROUNDING = 1e-6  # by which sums of weights may be off
+
 _ID_BITS = 44  # of a shingle's hash; the bits above hold the text's number within its group
 _SAMPLES = BANDS * BAND_ROWS
 _DRAWS = np.random.default_rng(7_919)
@@ -141,6 +142,32 @@ def _verifier(weights: np.ndarray, similarity: float) -> Callable[[Iterator[pa.R
     return verify
 
 
+def _rare_shingles(weights: np.ndarray, similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (id, root, weight, shingle, rest): ``rest`` is the weight of this shingle and all more frequent ones.
+
+    What two texts share weighs at least ``similarity`` of either, and no more than ``rest`` of their rarest common
+    shingle.  So only shingles with that much rest are listed.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end, data, offsets in text_groups(batch.column("text")):
+                keys, counts = shingle_sets(data, offsets)
+                rarity = weights[_counters(keys)].astype(float)
+                owners = (keys >> np.uint64(_ID_BITS)).astype(np.int64)
+                order = np.lexsort((keys, -rarity, owners))
+                own = (counts * rarity)[order]
+                total = np.bincount(owners, own, end - begin)
+                rest = np.cumsum(total)[owners] - np.cumsum(own) + own
+                listed = np.flatnonzero(rest >= similarity * total[owners] - ROUNDING)
+                kept, at = batch.slice(begin, end - begin), pa.array(owners[listed])
+                yield pa.record_batch({
+                    "id": kept.column("id").take(at), "root": kept.column("root").take(at), "weight": total[owners[listed]],
+                    "shingle": (keys[order][listed] & np.uint64((1 << _ID_BITS) - 1)).view(np.int64), "rest": rest[listed]})
+
+    return find
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """(id, class_id, group_id, links) per document that has an id.
@@ -154,17 +181,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without an id are left out.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    kind = docs.schema["id"].dataType.simpleString()
     weights = shingle_weights(docs)
     no_text = F.when(F.col("text").isNull(), F.col("id"))
     signed = stored(docs.select("id", F.xxhash64("text", no_text).alias("h1"), F.xxhash64(F.lit(1), "text", no_text).alias("h2"),
                                 "text")
-                    .mapInArrow(_signer(weights), f"id {docs.schema['id'].dataType.simpleString()}, h1 long, h2 long, "
-                                                  "bands array<long>, samples array<int>"), "near_duplicates")
+                    .mapInArrow(_signer(weights), f"id {kind}, h1 long, h2 long, bands array<long>, samples array<int>"),
+                    "near_duplicates")
     classes = signed.groupBy("h1", "h2").agg(F.min("id").alias("class_id"))
     members = stored(signed.select("id", "h1", "h2").distinct().join(classes, ["h1", "h2"]).select("id", "class_id"),
                      "near_duplicates")
     texts = signed.join(classes, ["h1", "h2"]).where("id = class_id and bands is not null").dropDuplicates(["id"])
-    banded = texts.select("id", "samples", "bands", F.explode("bands").alias("bucket"))
+    banded = texts.select("id", "samples", F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     # Only texts that share a bucket with another go on.
     banded = stored(banded.join(sizes, "bucket"), "near_duplicates")
@@ -179,7 +207,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         side = lambda frame, value, end: frame.select(F.col("id").alias(end), F.col(value).alias(f"{value}_{end}"))
         near = (pairs.join(side(samples, "samples", "a"), "a").join(side(samples, "samples", "b"), "b")
                 .where(agreeing >= LEAST_AGREEMENT * _SAMPLES).select("a", "b"))
-        kind = docs.schema["id"].dataType.simpleString()
         return stored(near.join(side(wanted, "text", "a"), "a").join(side(wanted, "text", "b"), "b")
                       .mapInArrow(_verifier(weights, similarity), f"a {kind}, b {kind}, similarity double"), "near_duplicates")
 
@@ -193,20 +220,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tried = stored(led(banded.select("id", "crowd", F.col("bucket").alias("key"))).distinct(), "near_duplicates")
     links = verified(tried)
     roots = connected_components(links)
-    placed = (banded.join(roots, banded["id"] == roots["node"], "left")
-              .select("bucket", "n", "id", "crowd", "bands", F.coalesce("root", "id").alias("root")))
-    main = (placed.groupBy("bucket", "root").agg(F.count("*").alias("members")).groupBy("bucket")
+    placed = (banded.join(roots, banded["id"] == roots["node"], "left").select("bucket", "id", F.coalesce("root", "id").alias("root")))
+    several = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    mixed = placed.join(several, "bucket").select("id", "root").distinct()
+    listed = stored(wanted.join(mixed, "id").select("id", "root", "text")
+                    .mapInArrow(_rare_shingles(weights, similarity), f"id {kind}, root {kind}, weight double, shingle long, rest double"),
+                    "near_duplicates")
+    # Texts of a shingle's largest group are not compared with each other, so they stand on one side of the join only.
+    main = (listed.groupBy("shingle", "root").agg(F.count("*").alias("members")).groupBy("shingle")
             .agg(F.count("*").alias("groups"), F.max_by("root", F.struct("members", "root")).alias("main")).where("groups > 1"))
-    mixed = stored(placed.join(main, "bucket"), "near_duplicates")
-    small = mixed.where(F.col("n") <= SMALL_BUCKET)
-    compared = (small.where("root != main").select("bucket", "id", "root")
-                .join(small.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root")), "bucket")
-                .where("root != other_root").select(*pair))
-    several = F.array(*[F.xxhash64(*[F.col("bands")[k] for k in chosen])
-                        for size in (2, 3) for chosen in combinations(range(BANDS), size)])
-    finer = (mixed.where(F.col("n") > SMALL_BUCKET).dropDuplicates(["id"])
-             .select("id", "crowd", F.explode(several).alias("key")))
-    rest = stored(compared.union(led(finer)).distinct().join(tried, ["a", "b"], "left_anti"), "near_duplicates")
+    shared = listed.join(main, "shingle")
+    others = shared.select("shingle", *[F.col(name).alias(f"other_{name}") for name in ("root", "weight", "rest")], F.col("id").alias("other"))
+    enough = (F.col("weight") + F.col("other_weight")) * (similarity / (1 + similarity)) - ROUNDING
+    compared = (shared.where("root != main").join(others, "shingle")
+                .where((F.col("root") != F.col("other_root")) & (F.least("rest", "other_rest") >= enough)).select(*pair))
+    rest = stored(compared.distinct().join(tried, ["a", "b"], "left_anti"), "near_duplicates")
     more = verified(rest)
     links = links.union(more)
     # The components found so far stand for their links.
