@@ -1,13 +1,15 @@
 """Shards of equal size by sampled splitters.
 
-Documents are ordered by the hash of their text, then by the hash of their id.  A sample drawn by size gives the
-borders of many small ranges of that order; ranges that turn out overfull are subdivided; runs of ranges make up the
-shards.  Equal texts stand together, so a group of copies stays in one shard unless that would unbalance the shards,
+Documents are ordered by the hash of their text, then by the hash of their id.  A sample drawn by load, half size
+and half number of rows, gives the borders of many small ranges of that order; ranges that turn out overfull are
+subdivided; runs of ranges make up the shards.  So a mass of empty texts does not end up in one range either.  Equal texts stand together, so a group of copies stays in one shard unless that would unbalance the shards,
 and a group larger than a shard is spread over several.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from tillstream.llm.storage import stored, without
 from tillstream.sources.tables import read_table
 
 SHARDS = 16
-RANGES_PER_SHARD = 64
+RANGES_PER_SHARD = 128
 SAMPLES_PER_RANGE = 16
-OVERFULL = 2  # times the mean size of a range
+OVERFULL = 2  # times the mean load of a range
 UNBALANCE = 0.01  # share of a shard by which a border may move to keep equal texts together
 _DIGITS = 16  # hexadecimal digits of each half of a key
 
@@ -39,11 +41,11 @@ def _range_of(key: Column, borders: list[str]) -> Column:
     return range_number(key, F.split(F.lit(" ".join(borders)), " "), len(borders)) if borders else F.lit(0)
 
 
-def _splitters(keys: DataFrame, total: int, ranges: int) -> list[str]:
-    """Borders between ``ranges`` ranges of about equal size, from a sample weighted by size."""
-    step = max(total / (ranges * SAMPLES_PER_RANGE), 1.0)
+def _splitters(keys: DataFrame, row_size: float, mean: float, ranges: int) -> list[str]:
+    """Borders between ``ranges`` ranges with a load of about ``mean``, from a sample weighted by load."""
+    step = max(mean / SAMPLES_PER_RANGE, 1.0)
     chance = F.pmod(F.xxhash64(F.lit("draw"), "key"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = keys.select("key", F.floor(F.col("size") / step + chance).alias("times")).where("times > 0")
+    drawn = keys.select("key", F.floor((F.col("size") + row_size) / step + chance).alias("times")).where("times > 0")
     sample = sorted((row["key"], row["times"]) for row in drawn.collect())  # at most a few times ranges * SAMPLES_PER_RANGE
     quantiles, seen, all_times = [], 0, sum(times for _, times in sample)
     for key, times in sample:
@@ -51,17 +53,19 @@ def _splitters(keys: DataFrame, total: int, ranges: int) -> list[str]:
             quantiles.append(key)
         seen += times
     texts = [key[:_DIGITS] for key in quantiles]
+    times = Counter(texts)
     # A border moves before all copies of its text, unless they fill more than one range.
-    return sorted({key if texts.count(text) > 1 and i and texts[i - 1] == text else text + "0" * _DIGITS
+    return sorted({key if times[text] > 1 and i and texts[i - 1] == text else text + "0" * _DIGITS
                    for i, (key, text) in enumerate(zip(quantiles, texts, strict=True))})
 
 
-def _subdivided(borders: list[str], sizes: dict[int, tuple[int, int]], mean: float) -> list[str]:
+def _subdivided(borders: list[str], sizes: dict[int, tuple[int, int]], row_size: float, mean: float) -> list[str]:
     """``borders`` and new ones that cut overfull ranges into even parts of the order."""
     out = list(borders)
     for i, (size, rows) in sizes.items():
-        parts = min(int(size / mean), rows)
-        if size > OVERFULL * mean and parts > 1:
+        load = size + rows * row_size
+        parts = min(int(load / mean), rows)
+        if load > OVERFULL * mean and parts > 1:
             low = int(borders[i - 1], 16) if i else 0
             high = int(borders[i], 16) if i < len(borders) else 16 ** (2 * _DIGITS)
             out += [f"{low + (high - low) * k // parts:0{2 * _DIGITS}X}" for k in range(1, parts)]
@@ -77,13 +81,14 @@ def shard_by_size(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     size = (F.coalesce(F.octet_length(f"`{text_col}`"), F.lit(0)) + 1).cast("long")
     keys = stored(docs.select(_key(id_col, text_col).alias("key"), size.alias("size")), "sharding")
-    total = keys.agg(F.sum("size")).first()[0] or 0
-    borders = _splitters(keys, total, shards * RANGES_PER_SHARD) if total else []
-    mean = total / (shards * RANGES_PER_SHARD)
+    total, n = keys.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    row_size = total / max(n, 1)  # a row's load is its size and this
+    mean = 2 * total / (shards * RANGES_PER_SHARD)
+    borders = _splitters(keys, row_size, mean, shards * RANGES_PER_SHARD) if n else []
     for _ in range(2):
         sums = keys.groupBy(_range_of(F.col("key"), borders).alias("range")).agg(F.sum("size").alias("size"), F.count("*").alias("n"))
         sizes = {row["range"]: (row["size"], row["n"]) for row in sums.collect()}  # one row per range
-        finer = _subdivided(borders, sizes, mean)
+        finer = _subdivided(borders, sizes, row_size, mean)
         if finer == borders:
             break
         borders = finer
