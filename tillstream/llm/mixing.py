@@ -108,7 +108,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
         plan = stored(plan.join(found, F.col("mix_source").eqNullSafe(F.col("found"))).drop("found"), "mixing")
     mixed = (docs.withColumns({"mix_size": size, "mix_id": id_, "mix_from": source})
              .join(plan, F.col("mix_from").eqNullSafe(F.col("mix_source"))))
-    times = F.col("mix_repeats") + once_more("mix_id", F.col("mix_size"), THRESHOLDS).cast("int")
+    # Documents of size 0 fit any budget, also the spent one of a source at its cap.
+    times = F.least(F.col("mix_repeats") + once_more("mix_id", F.col("mix_size"), THRESHOLDS).cast("int"), F.lit(most))
     kept = without(docs, ["size", "source_size", "target", "taken", "times"]).columns
     return mixed.select(*[f"`{name}`" for name in kept], F.col("mix_size").alias("size"),
                         F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
