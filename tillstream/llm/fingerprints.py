@@ -1,9 +1,12 @@
 """Merkle fingerprints of documents.
 
 A text is cut into paragraphs, runs of paragraphs form sections, and sections form the document.  A paragraph ends with
-the line, with a sentence, or after a word with one of some endings, which cuts long lines without sentences.  A section
-ends after a paragraph whose hash begins with 0.  All borders depend on the content beside them alone, so an edit, also
-one that adds or removes words, moves no border but those next to it.  The fingerprint lists the root, then each section's hash with its paragraphs'
+the line, with a sentence, or after a word with one of some endings.  What is still long then, as in scripts without
+these endings or without spaces, is cut between characters whose codes meet a condition.  A section ends after a
+paragraph whose hash begins with 0.  All borders depend on the content beside them alone, so an edit, also one that adds
+or removes words, moves no border but those next to it.
+
+The fingerprint lists the root, then each section's hash with its paragraphs'
 hashes: ``root/section:paragraph,paragraph/...``.  Equal roots mean equal texts; sections with equal hashes need not be
 looked into to find edits.
 """
@@ -21,12 +24,26 @@ LAST_WORD = r"""(?<=[.!?…][)"'”’»\]]?|(?i:[acgikmoqsuwyбгезйлнпс
 SHORT = 8  # hexadecimal digits of a hash within the fingerprint; the root has all 64
 # Covers every character of a text: spaces before the first word, then words up to the line's end or a last word.
 PARAGRAPH = rf"\s*+(?=\S)(?:\S++(?!{LAST_WORD})[^\S\n]*+)*+(?:\S++[^\S\n]*+)?+\n?|\s++"
+LONG = 400  # bytes of a paragraph that is cut further
+
+
+def _bytes(which: range) -> str:
+    return "[" + "".join(f"\\x{b:02X}" for b in which) + "]"
+
+
+# Works on the bytes of UTF-8, each read as one character.  A cut lies after a character whose last byte is 1 modulo 8
+# and before one whose last byte is 6 modulo 8: one place in 64 on average, and none within a run of one character.
+NEXT = rf"{_bytes(range(6, 128, 8))}|[\xC0-\xFF][\x80-\xBF]{{0,2}}{_bytes(range(134, 192, 8))}(?![\x80-\xBF])"
+PIECE = rf"(?s).+?(?:(?<={_bytes(range(1, 192, 8))})(?={NEXT})|\z)"
 ROWS_PER_RANGE, MOST_RANGES = 1_000, 4_096
 
 
 def paragraphs(text: Column) -> Column:
     """The paragraphs of a text; joined, they give the text."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
+    whole = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
+    pieces = lambda p: F.transform(F.regexp_extract_all(F.decode(p.cast("binary"), "ISO-8859-1"), F.lit(PIECE), F.lit(0)),
+                                   lambda piece: F.decode(F.encode(piece, "ISO-8859-1"), "UTF-8"))
+    return F.flatten(F.transform(whole, lambda p: F.when(F.octet_length(p) > LONG, pieces(p)).otherwise(F.array(p))))
 
 
 def with_fingerprint(df: DataFrame, text: Column, name: str = "fingerprint") -> DataFrame:
