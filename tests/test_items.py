@@ -93,6 +93,13 @@ def test_history_matches_report_recomputed_at_every_hour(spark):
     assert got == expected
 
 
+def test_an_item_that_sells_every_hour_competes_once_per_hour(spark):
+    takings = items.item_hourly_takings(_item_takings(spark, [("1", "94", "AAA", h, 2) for h in range(24)]))
+    got = {r.epoch_hour - BASE_HOUR: (r.enters - BASE_HOUR, r.leaves) for r in items.competing_changes(takings).collect()}
+    assert items.competing_changes(takings).count() == 24 + 5
+    assert got == {h: (max(h, 0), BASE_HOUR + h + 6 if h + 6 < 24 else items.NEVER) for h in range(-5, 24)}
+
+
 def test_nested_history_round_trips_through_saved_state_queries(spark, data_root):
     from tillstream.sources import tables
     tx = tables.transactions(spark, f"{data_root}/sf0.001")

@@ -1,6 +1,7 @@
 """The replays equal the report's SQL run on the rows up to every hour (sf0.001)."""
 
 import math
+import random
 from itertools import pairwise
 from pathlib import Path
 
@@ -58,3 +59,32 @@ def test_spans_expand_to_the_history(spark, data_root):
     rows = spans.collect()
     starts = {(r.store_number, r.department, r.epoch_hour, r.upc, r.from_hour) for r in rows}
     assert not any((r.store_number, r.department, r.epoch_hour, r.upc, following.get(r.to_hour)) in starts for r in rows)
+
+
+def test_spans_of_items_that_come_and_go(spark, tmp_path):
+    # Made up: few items with gaps, returns, voids and null codes, over hours of which some have no takings at all.
+    draw = random.Random(5)
+    hours = draw.sample(range(60), 34)
+    rows = [(draw.choice(["1", None]), draw.choice(["94", " 94"]), draw.choice(["a", "b", "c", "d", None]),
+             draw.choice(hours), draw.choice([-2, 0, 1, 1, 3])) for _ in range(260)]
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute("CREATE TABLE t (store_number VARCHAR, department VARCHAR, upc VARCHAR, h BIGINT, amount DECIMAL(18,4))")
+    con.executemany("INSERT INTO t VALUES (?, ?, ?, ?, ?)", rows)
+    con.execute(f"COPY (SELECT store_number, department, upc, amount, make_timestamptz((494100 + h) * 3600000000) AS order_time FROM t) "
+                f"TO '{tmp_path}/pos_history.parquet'")
+    expected, last = [], {}
+    for hour, (store, department, epoch_hour, upc, change) in _brute_force(str(tmp_path), "shooting_stars"):
+        key = (store, department, epoch_hour)
+        before = max((h for *_, h, _ in rows if 494100 + h < hour), default=None)
+        span = last.get(key)
+        if span and span["upc"] == upc and span["to"] == 494100 + before:
+            span["to"] = hour
+        else:
+            last[key] = {"key": key, "from": hour, "to": hour, "upc": upc, "change": change}
+            expected.append(last[key])
+    got = {(r.store_number, r.department, r.epoch_hour, r.from_hour, r.to_hour, r.upc): r.share_change
+           for r in shooting_stars.run_shooting_stars_spans(spark, str(tmp_path)).collect()}
+    wanted = {(*span["key"], span["from"], span["to"], span["upc"]): span["change"] for span in expected}
+    assert got.keys() == wanted.keys()
+    assert all(math.isclose(got[k], wanted[k], rel_tol=1e-9, abs_tol=1e-12) for k in wanted)

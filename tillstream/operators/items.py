@@ -26,6 +26,7 @@ from tillstream.functions.time import epoch_hour
 ITEM = ["store_number", "department", "upc"]
 HISTORY_HOURS = 12
 SHARE_WINDOW = 6
+NEVER = 2**62  # an hour after all others
 
 
 def item_hourly_takings(tx: DataFrame, toward_zero: bool = False) -> DataFrame:
@@ -162,6 +163,32 @@ def fastest_rising(changes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                    .select(*groups, "upc", "share_change"))
 
 
+def competing_changes(item_hours: DataFrame) -> DataFrame:
+    """(item..., epoch_hour, share_change, enters, leaves): every hour an item ever competes in, with its change and the
+    report hours ``enters`` up to, but not including, ``leaves`` in which it does; ``NEVER`` if it still does.
+
+    Later takings do not alter an hour's share.  They only end the item's part in it, once its latest hour is more than
+    ``HISTORY_HOURS - SHARE_WINDOW - 1`` hours on.  So each own hour gives a row for itself and for the empty hours
+    before it that it brings into the report.
+    """
+    competes = HISTORY_HOURS - SHARE_WINDOW
+    by_item = Window.partitionBy(*ITEM).orderBy("own")
+    amount, total = F.col("amount"), F.sum("amount").over(by_item.rangeBetween(-(SHARE_WINDOW - 1), 0))
+    own = (item_hours.where(F.col("epoch_hour").isNotNull())
+           .select(*ITEM, F.col("epoch_hour").alias("own"), F.coalesce("amount", F.lit(0)).alias("amount"))
+           .withColumn("share", F.when(amount == 0, F.lit(0.0)).when(total == 0, F.lit(None).cast("double"))
+                       .otherwise(amount.cast("double") / total.cast("double")))
+           .select(*ITEM, "own", "share", F.lag("own").over(by_item).alias("before"), F.lag("share").over(by_item).alias("share_before"),
+                   *[F.lead("own", k).over(by_item).alias(f"after{k}") for k in range(1, competes + 1)]))
+    first = F.greatest(F.col("own") - (competes - 1), F.col("before") + 1)
+    hour, follows = F.col("epoch_hour"), F.col("epoch_hour") == F.col("before") + 1
+    last_share = F.when(follows, F.col("share_before")).otherwise(F.lit(0.0))
+    later = [F.when(F.col(f"after{k}") >= hour + competes, F.col(f"after{k}")) for k in range(1, competes + 1)]
+    return (own.withColumn("epoch_hour", F.explode(F.sequence(first, "own")))
+            .select(*ITEM, "epoch_hour", (F.when(hour == F.col("own"), F.col("share")).otherwise(F.lit(0.0)) - last_share).alias("share_change"),
+                    F.col("own").alias("enters"), F.coalesce(*later, F.lit(NEVER)).alias("leaves")))
+
+
 def shooting_stars_from_item_hours(item_hours: DataFrame) -> DataFrame:
     per_item = with_changes(with_shares(last_hours(item_hours)))
     return fastest_rising(change_rows(per_item))

@@ -7,12 +7,14 @@ only competes in its own last six hours, which may precede its first sale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.time import hour_label
+from tillstream.functions.time import epoch_hour, hour_label
 from tillstream.operators import items
-from tillstream.operators.items import HISTORY_HOURS, ITEM
 from tillstream.session import shared_dir
 from tillstream.sources import sinks, tables
 
@@ -41,97 +43,59 @@ def read_shooting_stars_json(values: DataFrame) -> DataFrame:
         F.col("_r.upc").alias("upc"), F.col("_r.pctIncrease").alias("share_change"))
 
 
-def _winners(tx: DataFrame, hours: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What the report held at the end of every hour with takings: winners of single as-of hours, winners with the
-    clock hours ``from_hour`` to ``valid_to`` they held, and the as-of hours.
-
-    An item's latest hour at as-of hour H is its greatest own hour <= H, so its
-    changes are those of one version per own hour L, valid for every as-of
-    hour in [L, valid_to], valid_to being its next hour minus one.  A
-    version's twelve amounts come from a range window bounded to twelve hours.
-
-    A change at hour h comes from a version with L in [h, h+5], so for a
-    group (store, department, h):
+def _winners(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Winners with the report hours ``from_hour`` to ``to_hour`` they held their place, once per run of hours; and the
+    report hours, each with the one after it.
 
-    * at as-of hours h..h+4 candidates still enter; each is expanded over at
-      most those five hours and the best per as-of hour is kept;
-    * from h+5 on every candidate has entered and candidates only expire, so
-      the winner at H is the best candidate with valid_to >= H: a running best
-      over the candidates sorted by valid_to, descending.  Only the as-of hours
-      of the result are expanded, not candidates times hours.
+    An item competes for an hour h from one report hour, h..h+5, up to another.  Sorted from the best change down, it
+    holds the report hours that no item before it competes in.  From h+5 on all have entered, so those before it cover
+    every hour until the last of them leaves; the five hours h..h+4 are looked at one by one.  Items enter and leave
+    only at report hours, so a run of clock hours is a run of report hours.
     """
-    shared_dir(tx.sparkSession)
-    # Item-hours are far fewer than line items; checkpointing them lets the
-    # three uses below read them instead of scanning the line items again.
-    item_hours = items.item_hourly_takings(tx).checkpoint(eager=True)
-    max_hour = item_hours.select(F.max("epoch_hour")).scalar()
-    by_item = Window.partitionBy(*ITEM).orderBy("epoch_hour")
-    zero = F.lit(0).cast(item_hours.schema["amount"].dataType)
-    recent = F.map_from_entries(F.collect_list(F.struct("epoch_hour", "amount"))
-                                .over(by_item.rangeBetween(-(hours - 1), 0)))
-    versions = (item_hours
-                .withColumn("_recent", recent)
-                .withColumn("valid_to", F.coalesce(F.lead("epoch_hour").over(by_item) - 1, max_hour))
-                .select(*ITEM, F.col("epoch_hour").alias("last_hour"), "valid_to",
-                        F.transform(F.sequence(F.col("epoch_hour") - (hours - 1), F.col("epoch_hour")),
-                                    lambda h: F.coalesce(F.try_element_at(F.col("_recent"), h), zero))
-                         .alias("amounts")))
-    changes = items.change_rows(items.with_changes(items.with_shares(versions)), carry=["last_hour", "valid_to"])
-    candidates = changes.where(F.col("share_change").isNotNull())
-    as_of = item_hours.select(F.col("epoch_hour").alias("as_of_hour")).distinct()
-    settled = items.SHARE_WINDOW - 1
-
-    entering = candidates.where(F.col("last_hour") < F.col("epoch_hour") + settled).select(
-        *ITEM, "epoch_hour", "share_change",
-        F.explode(F.sequence("last_hour", F.least("valid_to", F.col("epoch_hour") + (settled - 1))))
-         .alias("as_of_hour"))
-    early = items.fastest_rising(entering.join(as_of, "as_of_hour"), scope=["as_of_hour"])
-
     group = ["store_number", "department", "epoch_hour"]
-    best_key = F.struct((-F.col("share_change")).alias("neg_change"), F.col("upc").isNull().alias("upc_null"),
-                        F.col("upc").alias("upc"))
-    still_valid = (Window.partitionBy(*group).orderBy(F.col("valid_to").desc())
-                         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    bests = (candidates.where(F.col("valid_to") >= F.col("epoch_hour") + settled)
-                       .select(*group, "valid_to", F.min(best_key).over(still_valid).alias("best"))
-                       .distinct())
-    next_lower = F.lead("valid_to").over(Window.partitionBy(*group).orderBy(F.col("valid_to").desc()))
-    spans = bests.select(*group, "valid_to", "best",
-                         F.greatest(F.coalesce(next_lower + 1, F.col("epoch_hour")),
-                                    F.col("epoch_hour") + settled).alias("from_hour"))
-    late = spans.select(*group, F.col("best.upc").alias("upc"), (F.lit(0.0) - F.col("best.neg_change")).alias("share_change"),
-                        "from_hour", "valid_to")
-    return early.select("as_of_hour", *REPORT_COLUMNS), late, as_of
-
-
-def shooting_stars_history(tx: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
+    settled = items.HISTORY_HOURS - items.SHARE_WINDOW - 1
+    hour, leaves = F.col("epoch_hour"), F.col("leaves")
+    better = (Window.partitionBy(*group).orderBy(F.col("share_change").desc(), F.col("upc").asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+
+    def competes(k: int) -> Column:
+        return (F.col("enters") <= hour + k) & (leaves > hour + k)
+
+    holds = [F.col(f"holds{k}") for k in range(settled)]
+    late = leaves > F.col("free")
+    winners = (items.competing_changes(items.item_hourly_takings(tx)).where(F.col("share_change").isNotNull())
+               .select(*group, "upc", "share_change", "leaves",
+                       F.greatest(hour + settled, F.max("leaves").over(better)).alias("free"),
+                       *[(competes(k) & ~F.coalesce(F.max(competes(k)).over(better), F.lit(False))).alias(f"holds{k}")
+                         for k in range(settled)])
+               .where(reduce(or_, holds, late)))
+    goes_on = late & (F.col("free") == hour + settled)
+    runs = [F.when(late & ~(goes_on & holds[-1]), F.struct(F.col("free").alias("from_hour"), leaves.alias("until")))]
+    end = F.when(goes_on, leaves).otherwise(hour + settled)
+    for k in reversed(range(settled)):
+        starts = holds[k] & ~holds[k - 1] if k else holds[k]
+        runs.append(F.when(starts, F.struct((hour + k).alias("from_hour"), end.alias("until"))))
+        end = F.when(holds[k], end).otherwise(hour + k)
+    held = winners.select(*group, "upc", "share_change", F.explode(F.array(*runs)).alias("run")).where("run is not null")
+
+    listed = tx.select(epoch_hour("order_time").alias("hour")).agg(F.sort_array(F.collect_set("hour")).alias("all"))
+    report_hours = (listed.select("all", F.posexplode("all").alias("i", "to_hour"))
+                    .select("to_hour", F.coalesce(F.try_element_at("all", F.col("i") + 2), F.lit(items.NEVER)).alias("until")))
+    return (held.select(*group, "upc", "share_change", "run.*").join(report_hours, "until")
+            .select(*group, "from_hour", "to_hour", "upc", "share_change"), report_hours)
+
+
+def shooting_stars_history(tx: DataFrame) -> DataFrame:
     """The report as it stood at the end of every hour with takings."""
-    early, late, as_of = _winners(tx, hours)
-    expanded = late.withColumn("as_of_hour", F.explode(F.sequence("from_hour", "valid_to"))).join(as_of, "as_of_hour")
-    return early.unionByName(expanded.select("as_of_hour", *REPORT_COLUMNS))
+    winners, report_hours = _winners(tx)
+    return (winners.withColumn("as_of_hour", F.explode(F.sequence("from_hour", "to_hour")))
+            .join(report_hours.select(F.col("to_hour").alias("as_of_hour")), "as_of_hour")
+            .select("as_of_hour", *REPORT_COLUMNS))
 
 
-def shooting_stars_spans(tx: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
+def shooting_stars_spans(tx: DataFrame) -> DataFrame:
     """The same history with each winner once per run of as-of hours, ``from_hour`` to ``to_hour``, that it held."""
-    early, late, as_of = _winners(tx, hours)
-    # For each clock hour, the as-of hour at or before it and the one after; as many rows as the data spans hours.
-    listed = as_of.agg(F.sort_array(F.collect_list("as_of_hour")).alias("all"))
-    clock = (listed.select("all", F.posexplode("all").alias("i", "at"))
-             .select("at", F.try_element_at("all", F.col("i") + 2).alias("after"))
-             .withColumn("hour", F.explode(F.sequence("at", F.coalesce(F.col("after") - 1, "at")))))
-    starts = clock.select(F.col("hour").alias("from_hour"), F.when(F.col("hour") == F.col("at"), F.col("at"))
-                          .otherwise(F.col("after")).alias("first"))
-    ends = clock.select(F.col("hour").alias("valid_to"), F.col("at").alias("last"), "after")
-    held = early.withColumnsRenamed({"as_of_hour": "from_hour"}).withColumn("valid_to", F.col("from_hour")).unionByName(late)
-    pieces = held.join(starts, "from_hour").join(ends, "valid_to").where("first <= last")
-    group = ["store_number", "department", "epoch_hour"]
-    in_order = Window.partitionBy(*group).orderBy("first")
-    goes_on = (F.lag("after").over(in_order) == F.col("first")) & F.lag("upc").over(in_order).eqNullSafe(F.col("upc"))
-    return (pieces.withColumn("starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
-            .withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*group, "run", "upc")
-            .agg(F.min("first").alias("from_hour"), F.max("last").alias("to_hour"), F.min("share_change").alias("share_change"))
-            .select(*group, "from_hour", "to_hour", "upc", "share_change"))
+    return _winners(tx)[0]
 
 
 # Jobs over a warehouse folder -------------------------------------------------
