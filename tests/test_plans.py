@@ -32,3 +32,9 @@ def test_plan_stays_distributed_and_in_the_jvm(spark, data_root, name):
 def test_scans_read_only_needed_columns(spark, data_root):
     plan = _plan(REPORTS["lagging_departments"](spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<order_time:timestamp,department:string,amount:decimal(18,4)>" in plan
+
+
+@pytest.mark.parametrize("name", ["shooting_stars", "item_hourly_filled", "item_trailing_share", "item_share_change"])
+def test_only_item_hours_are_summed_in_memory(spark, data_root, name):
+    plan = _plan(REPORTS[name](spark, f"{data_root}/sf0.001"))
+    assert plan.count("HashAggregate(") == 2, plan  # the partial and the final sum; later steps sort, which can spill

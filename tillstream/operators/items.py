@@ -6,12 +6,12 @@ each hour's amount as a share of the item's own trailing six-hour total, and
 the hour-over-hour change of that share.  Per store, department and hour the
 item with the greatest change wins.
 
-Plan shape: one partial + final aggregate to item-hours; a window max per
-item keeps only the last twelve hours, which twelve conditional sums then
-turn into one row per item (no further shuffle); shares and changes are array
-expressions inside that row; the winner per (store, department, hour) is a
-``row_number() == 1`` filter, planned as a window group limit that keeps each
-group's leader per task before the shuffle.
+Plan shape: one partial + final aggregate to item-hours; a window per item,
+from its latest hour down, turns the last twelve hours into one row (one
+shuffle and one sort that can spill, no totals per item held in memory);
+shares and changes are array expressions inside that row; the winner per
+(store, department, hour) is a ``row_number() == 1`` filter, planned as a
+window group limit that keeps each group's leader per task before the shuffle.
 """
 
 from __future__ import annotations
@@ -72,21 +72,19 @@ def last_hours(item_hours: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
     """One row per item: its latest hour ``last_hour`` and ``amounts``, the
     amounts of hours last_hour-hours+1 .. last_hour in order, 0 where it had none.
 
-    The window max is partitioned by item, so the aggregate after it needs no
-    further shuffle.  Each of the ``hours`` conditional sums sees at most one
-    row (item-hours are unique), which keeps them exact in the input's type;
-    they are fixed-width hash-aggregate buffers, not collected lists.
+    The hours of an item are sorted from the latest down, and its first row
+    looks up the amounts of the hours before it.  A task holds its sorted rows,
+    which can spill, and no totals per item.  Item-hours are unique, so each
+    lookup sees at most one row.
     """
-    w = Window.partitionBy(*ITEM)
-    recent = (item_hours.withColumn("last_hour", F.max("epoch_hour").over(w))
-                        .where(F.col("epoch_hour") > F.col("last_hour") - hours))
-    amount_type = item_hours.schema["amount"].dataType
-    slot = F.col("epoch_hour") - (F.col("last_hour") - (hours - 1))
-    sums = [F.sum(F.when(slot == k, F.col("amount"))).alias(f"_a{k}") for k in range(hours)]
-    per_item = recent.groupBy(*ITEM).agg(F.max("last_hour").alias("last_hour"), *sums)
-    zero = F.lit(0).cast(amount_type)
-    amounts = F.array(*[F.coalesce(F.col(f"_a{k}").cast(amount_type), zero) for k in range(hours)])
-    return per_item.select(*ITEM, "last_hour", amounts.alias("amounts"))
+    newest_first = Window.partitionBy(*ITEM).orderBy(F.col("epoch_hour").desc())
+    zero = F.lit(0).cast(item_hours.schema["amount"].dataType)
+    back = [F.max("amount").over(newest_first.rangeBetween(k, k)).alias(f"_a{k}") for k in range(hours)]
+    latest = (item_hours.where(F.col("epoch_hour").isNotNull())
+              .select(*ITEM, F.col("epoch_hour").alias("last_hour"), F.row_number().over(newest_first).alias("_n"), *back)
+              .where(F.col("_n") == 1))
+    amounts = F.array(*[F.coalesce(F.col(f"_a{k}"), zero) for k in reversed(range(hours))])
+    return latest.select(*ITEM, "last_hour", amounts.alias("amounts"))
 
 
 def filled_hours(per_item: DataFrame, hours: int = HISTORY_HOURS) -> DataFrame:
