@@ -8,6 +8,7 @@ aggregate (a global max), which moves one partial row per task.
 import pytest
 
 from tillstream.__main__ import REPORTS
+from tillstream.plans import shooting_stars
 
 FORBIDDEN = ["EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -38,3 +39,8 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_only_item_hours_are_summed_in_memory(spark, data_root, name):
     plan = _plan(REPORTS[name](spark, f"{data_root}/sf0.001"))
     assert plan.count("HashAggregate(") == 2, plan  # the partial and the final sum; later steps sort, which can spill
+
+
+def test_exported_lines_need_no_totals_per_item(spark, data_root):
+    report = shooting_stars.run_shooting_stars(spark, f"{data_root}/sf0.001")
+    assert _plan(shooting_stars.shooting_stars_json(report)).count("HashAggregate(") == 2
