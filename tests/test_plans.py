@@ -5,7 +5,10 @@ A single-partition exchange is allowed only as the final step of a key-less
 aggregate (a global max), which moves one partial row per task.
 """
 
+import re
+
 import pytest
+from builders import BASE_HOUR, at_hour, tx_rows
 
 from tillstream.__main__ import REPORTS
 from tillstream.plans import shooting_stars
@@ -44,3 +47,16 @@ def test_only_item_hours_are_summed_in_memory(spark, data_root, name):
 def test_exported_lines_need_no_totals_per_item(spark, data_root):
     report = shooting_stars.run_shooting_stars(spark, f"{data_root}/sf0.001")
     assert _plan(shooting_stars.shooting_stars_json(report)).count("HashAggregate(") == 2
+
+
+def test_large_tables_are_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    warehouse = str(tmp_path)
+    tx_rows(spark, [{"order_time": at_hour(BASE_HOUR + i % 9), "upc": str(i % 40), "amount": i} for i in range(400)]) \
+        .write.parquet(f"{warehouse}/pos_history.parquet")
+    small = shooting_stars.run_shooting_stars_json(spark, warehouse, f"{warehouse}/small").collect()
+    for rows, tasks in ((40, 10), (20, 20)):
+        monkeypatch.setattr(shooting_stars, "TASK_ROWS", rows, raising=False)
+        plan = _plan(shooting_stars.run_shooting_stars(spark, warehouse))
+        assert re.search(rf"hashpartitioning\(store_number#\d+, department#\d+, upc#\d+, {tasks}\)", plan), plan
+        lines = shooting_stars.run_shooting_stars_json(spark, warehouse, f"{warehouse}/{tasks}").collect()
+        assert sorted(lines) == sorted(small)

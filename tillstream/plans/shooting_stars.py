@@ -19,6 +19,7 @@ from tillstream.session import shared_dir
 from tillstream.sources import sinks, tables
 
 REPORT_COLUMNS = ["store_number", "department", "epoch_hour", "upc", "share_change"]
+TASK_ROWS = 500_000  # line items whose item-hours one task sorts
 
 
 def shooting_stars(tx: DataFrame, toward_zero: bool = False) -> DataFrame:
@@ -100,8 +101,21 @@ def shooting_stars_spans(tx: DataFrame) -> DataFrame:
 
 # Jobs over a warehouse folder -------------------------------------------------
 
+def _item_hours(tx: DataFrame) -> DataFrame:
+    """Takings per item and hour of a landed table, dealt out by item.
+
+    A large table goes to a task per ``TASK_ROWS`` line items, so a task's memory does not grow with it; for a small
+    one Spark chooses.  To count the rows, Spark reads no column.
+    """
+    item_hours, tasks = items.item_hourly_takings(tx), tx.count() // TASK_ROWS
+    if tasks <= tx.sparkSession.sparkContext.defaultParallelism:
+        return item_hours
+    return item_hours.repartition(tasks, *items.ITEM)
+
+
 def run_shooting_stars(spark: SparkSession, warehouse: str) -> DataFrame:
-    return shooting_stars(tables.transactions(spark, warehouse))
+    item_hours = _item_hours(tables.transactions(spark, warehouse))
+    return items.shooting_stars_from_item_hours(item_hours).select(*REPORT_COLUMNS)
 
 
 def run_item_hourly_takings(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -110,7 +124,7 @@ def run_item_hourly_takings(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def _per_item(spark: SparkSession, warehouse: str) -> DataFrame:
-    return items.last_hours(items.item_hourly_takings(tables.transactions(spark, warehouse)))
+    return items.last_hours(_item_hours(tables.transactions(spark, warehouse)))
 
 
 def run_item_hourly_filled(spark: SparkSession, warehouse: str) -> DataFrame:
