@@ -75,6 +75,11 @@ CASES = [
     (_with(amount="+1E2"), None),
     (_with(amount="0.00000"), None),
     (_with(amount="99999999999999.9999"), None),
+    (_with(amount=".5"), None),
+    (_with(amount="-5."), None),
+    (_with(amount="0." + "0" * 60), None),
+    (_with(amount="0" * 60 + "1.5" + "0" * 60), None),
+    (_with(amount="."), msg.BAD_AMOUNT),
     (_with(order_time="-1000"), None),
     (_with(order_time="0001500717910000"), None),
     (_with(order_time="9223372036854"), None),
@@ -134,6 +139,14 @@ def test_reason_codes(checked, index):
     assert checked[index].error == CASES[index][1], CASES[index][0]
 
 
+def test_time_and_amount_are_converted_once(spark):
+    feed = spark.createDataFrame([(0, 1, json.dumps(GOOD))], "partition int, offset bigint, value string")
+    plan = ing.check(feed, ["partition", "offset"], "value")._jdf.queryExecution().executedPlan().toString()
+    values, = [line for line in plan.splitlines() if "AS order_ms" in line]
+    outcome, = [line for line in plan.splitlines() if "Generate " in line]
+    assert "AS amount_value" in values and "try_cast" not in outcome, plan
+
+
 def test_valid_fields_are_typed_exactly(spark):
     feed = spark.createDataFrame([(0, 1, _with(amount="1.6000", store_number=None)),
                                   (0, 2, json.dumps(GOOD).replace('"1"', "1"))],

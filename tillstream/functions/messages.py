stream_register_status: convert each message's time and amount once

Symptom: Validating messages took more than half of the processor time of stream_register_status and of every other job that reads the topic.
Evidence: The plan converted the order time and the amount twice per message, once for the value and once for the error, and each amount was matched against patterns over a dozen times; that stage took 29 s of JVM CPU for 698,796 messages.
Fix: Values are converted in a projection of their own that the error reads; one pattern settles amounts without an exponent, and the ten required keys are looked up without a lambda.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 851 -> 699 s, shuffle 1.14 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 4.90 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3293 -> 2302 s, shuffle 6.31 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 36.18 -> 28.32 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 847 -> 679 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 4.90 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -24,6 +24,9 @@ code generation next to the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +49,8 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                  "columnNameOfCorruptRecord": _CORRUPT}
 
 # The end is \z, as $ would also match before a last line feed.
-_INTEGER = r"^-?[0-9]+\z"
+_MILLIS = r"^-?0*[0-9]{1,13}\z"
+_PLAIN_AMOUNT = r"^[+-]?(?:[0-9]++\.?+|[0-9]*+\.[0-9]{1,4}+0*+)\z"
 _NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NUMERAL_PARTS = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
 
@@ -78,10 +82,8 @@ def parse_fields(text: Column) -> Column:
 
 def order_time_millis(raw: Column) -> Column:
     """The millisecond count of a valid ``order_time`` text, else null."""
-    digits = F.regexp_extract(raw, r"^-?0*([0-9]+)\z", 1)
     value = raw.try_cast("bigint")
-    ok = raw.rlike(_INTEGER) & (F.length(digits) <= 13)
-    return F.when(ok & (F.abs(value) <= MAX_ORDER_MS), value)
+    return F.when(raw.rlike(_MILLIS) & (F.abs(value) <= MAX_ORDER_MS), value)
 
 
 def exact_amount(raw: Column) -> Column:
@@ -89,6 +91,7 @@ def exact_amount(raw: Column) -> Column:
 
     A numeral is exact when, after dropping trailing zeros of its digits, it
     needs at most four places after the point; its magnitude must also fit.
+    Without an exponent one pattern tells, so only the rest is taken apart.
     """
     int_part = F.regexp_extract(raw, _NUMERAL_PARTS, 1)
     frac_part = F.regexp_extract(raw, _NUMERAL_PARTS, 2)
@@ -100,7 +103,7 @@ def exact_amount(raw: Column) -> Column:
     trailing_zeros = F.length(digits) - F.length(significant)
     exact = F.length(frac_part) - trailing_zeros - AMOUNT_TYPE.scale <= exponent
     value = F.when(significant == "", F.lit(0).cast(AMOUNT_TYPE)).when(exact, raw.try_cast(AMOUNT_TYPE))
-    return F.when(raw.rlike(_NUMERAL), value)
+    return F.when(raw.rlike(_PLAIN_AMOUNT), raw.try_cast(AMOUNT_TYPE)).when(raw.rlike(_NUMERAL), value)
 
 
 def parsed_columns(text_col: str = "value") -> list[Column]:
@@ -109,17 +112,20 @@ def parsed_columns(text_col: str = "value") -> list[Column]:
     return [parse_fields(text).alias("_parsed"), F.json_object_keys(text).alias("_keys")]
 
 
+def converted_columns() -> list[Column]:
+    """Second projection, over ``parsed_columns``: ``order_ms`` and ``amount_value``, null where the text isn't valid."""
+    parsed = F.col("_parsed")
+    return [order_time_millis(parsed["order_time"]).alias("order_ms"), exact_amount(parsed["amount"]).alias("amount_value")]
+
+
 def checked_columns(text_col: str = "value") -> list[Column]:
-    """Second projection, over ``parsed_columns``: the ten text fields,
-    ``order_ms``, ``amount_value`` and ``error`` (null when valid)."""
+    """Third projection, over both: the ten text fields, ``order_ms``, ``amount_value`` and ``error`` (null when valid)."""
     text, parsed, keys = F.col(text_col), F.col("_parsed"), F.col("_keys")
     is_object = text.isNotNull() & keys.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    has_all = F.forall(F.array(*[F.lit(f) for f in TRANSACTION_FIELDS]), lambda f: F.array_contains(keys, f))
-    ms = order_time_millis(parsed["order_time"])
-    amount = exact_amount(parsed["amount"])
+    has_all = reduce(and_, [F.array_contains(keys, F.lit(f)) for f in TRANSACTION_FIELDS])
     error = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit(MALFORMED))
               .when(~has_all, F.lit(MISSING))
-              .when(ms.isNull(), F.lit(BAD_TIME))
-              .when(amount.isNull(), F.lit(BAD_AMOUNT)))
+              .when(F.col("order_ms").isNull(), F.lit(BAD_TIME))
+              .when(F.col("amount_value").isNull(), F.lit(BAD_AMOUNT)))
     return ([parsed[f].alias(f) for f in TRANSACTION_FIELDS]
-            + [ms.alias("order_ms"), amount.alias("amount_value"), error.alias("error")])
+            + [F.col("order_ms"), F.col("amount_value"), error.alias("error")])

@@ -39,8 +39,10 @@ def distinct_messages(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 def check(df: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:
     """Keys, the original text as ``record`` and the validation columns."""
     parsed = df.select(*keys, F.col(text_col).alias("record"), *msg.parsed_columns(text_col))
+    # Converted in a step of its own, as the error and the value would otherwise each convert the text.
+    converted = parsed.select("*", *msg.converted_columns())
     # The generator keeps later filters above the parse, which would otherwise be repeated within them.
-    return parsed.select(*keys, "record", F.inline_outer(F.array(F.struct(*msg.checked_columns("record")))))
+    return converted.select(*keys, "record", F.inline_outer(F.array(F.struct(*msg.checked_columns("record")))))
 
 
 def typed(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
