@@ -52,6 +52,24 @@ def test_small_update_rewrites_only_its_keys(spark, tmp_path):
     assert table.rows().count() == 1000 and table.rows().agg(F.sum("v")).first()[0] == sum(range(1000)) + 2
 
 
+def test_first_rows_are_read_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], "k long, v long")
+    rows = spark.createDataFrame([(1, 1), (None, 2)], table.schema)
+    plans = []
+
+    def merge(present, arrived):
+        merged = present.unionByName(arrived)
+        plans.append(merged._jdf.queryExecution().optimizedPlan().toString())
+        return merged
+
+    table.update(0, rows.where("k > 5"), merge)  # an update without rows leaves the table empty
+    assert table.version() == {"batch": 0, "layers": []} and table.rows().collect() == []
+    table.update(1, rows, merge)
+    assert sorted(table.rows().collect(), key=str) == sorted(rows.collect(), key=str)
+    assert [layer["rows"] for layer in table.version()["layers"]] == [2]
+    assert not [plan for plan in plans if "Join" in plan or "Union" in plan or "InMemoryRelation" in plan]
+
+
 def test_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"], "k long, v long")
     table.update(0, spark.createDataFrame([(1, 1)], table.schema), replace)

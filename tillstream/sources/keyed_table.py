stream_latest_transactions: read the first rows of a live table once

Symptom: stream_latest_transactions read its landed transactions more than once to fill a new table, then opened the table's files again to count them.
Evidence: The first update cached all rows and joined them with a table that was still empty; the cache was partly built twice, as two stages asked for it at the same time. A job of its own counted the 681,813 rows just written.
Fix: An empty table is planned as empty, so Spark drops the joins with it, and rows are only cached if the table has some to compare them with. Rows are counted while they are written, in every update.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 985 -> 698 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 8.45 -> 5.59 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4169 -> 2797 s, shuffle 9.50 -> 9.50 GB, spill 4.00 -> 0.00 GB, read 49.94 -> 32.23 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1050 -> 732 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 8.46 -> 5.59 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.sources.sinks import make_folder, newest_name, path_exists, read_text, write_new_file
@@ -47,12 +47,14 @@ class KeyedTable:
 
         ``merge`` takes the present rows of the keys touched and the changes, and returns the new rows of those keys, one for
         each; keys that it leaves out stay as they are.  ``batch`` numbers rise; a batch that the table already has is skipped.
+        The first rows of a table meet no others, so they go straight to ``merge`` and aren't kept for a second look.
         """
         version = self.version()
         if batch <= version["batch"]:
             return
         layers = version["layers"]
-        changes = changes.persist()
+        if layers:
+            changes = changes.persist()
         try:
             touched = self._matching(self._rows(layers), changes, "left_semi")
             layers = [*layers, self._write(merge(touched, changes), batch)]
@@ -71,15 +73,16 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, batch: int) -> dict:
         name = f"layers/batch-{batch}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.root}/{name}")
-        return {"name": name, "rows": self._read(name).count()}
+        written = Observation()
+        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.root}/{name}")
+        return {"name": name, "rows": written.get["rows"]}
 
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{name}")
 
     def _rows(self, layers: list[dict]) -> DataFrame:
         if not layers:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).where(F.lit(False))  # lets Spark leave out joins with it
         first, *later = [self._read(layer["name"]) for layer in layers]
         if not later:
             return first
