@@ -1,6 +1,7 @@
 """Tables updated by key, and the live tables kept in them: any arrival order, restarts, small updates."""
 
 import random
+from decimal import Decimal
 
 from builders import BASE_HOUR, at_hour, tx_rows
 from compare import diff
@@ -126,6 +127,17 @@ def test_department_hours_stay_three_in_any_order(spark, tmp_path):
     assert len(kept) == 4 and all(len(row.hours) == 3 for row in kept)
 
 
+def test_arrived_and_present_amounts_share_one_sum(spark):
+    present = spark.createDataFrame([("a", [(5, Decimal(2)), (6, Decimal(1))]), (None, [(5, Decimal(3))])], live_tables.DEPARTMENT_HOURS)
+    arrived = spark.createDataFrame([("a", 5, Decimal(-2)), (None, 5, Decimal(1)), (None, 5, Decimal(1)), ("b", 7, None)],
+                                    "department string, epoch_hour bigint, amount decimal(18,4)")
+    merged = live_tables.adding_hours(["department"])(present, arrived)
+    assert {r.department: [(h.epoch_hour, h.amount) for h in r.hours] for r in merged.collect()} == \
+        {"a": [(5, 0), (6, 1)], None: [(5, 5)], "b": [(7, None)]}
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("partial_sum(") == 1, plan
+
+
 def test_item_history_keeps_late_hours_and_zero_sums(spark, tmp_path):
     first = tx_rows(spark, [{"order_time": at_hour(BASE_HOUR + h), "amount": 2, "upc": u} for h in (5, 6) for u in ("1", "2", None)])
     late = tx_rows(spark, [{"order_time": at_hour(BASE_HOUR - 900), "amount": 1, "upc": "1"},

stream_shooting_stars: add arrived amounts to an item's hours in one sum

Symptom: stream_shooting_stars moved its hourly amounts between tasks once more than it needed to.
Evidence: Arrived amounts were summed per item and hour, joined with the hours already kept and then summed again, and each sum had a shuffle of its own: 16.5 MB for 510,864 item-hours.
Fix: Arrived amounts and kept hours go into one sum, which still adds up within each task before it shuffles. The item history and the department tables use the same step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1119 -> 852 s, shuffle 1.78 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 5.32 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4496 -> 3203 s, shuffle 10.36 -> 9.26 GB, spill 0.74 -> 0.74 GB, read 39.19 -> 30.48 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1052 -> 914 s, shuffle 1.66 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 5.32 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -95,8 +95,7 @@ def adding_hours(keys: Sequence[str], trim: Callable[[DataFrame], DataFrame] = l
     """A merge that adds the sums of arrived line items to those present, hour by hour, and may ``trim`` what is kept."""
 
     def merge(present: DataFrame, arrived: DataFrame) -> DataFrame:
-        new = arrived.groupBy(*keys, "epoch_hour").agg(F.sum("amount").alias("amount"))
-        sums = flat_hours(keys, present).unionByName(new).groupBy(*keys, "epoch_hour").agg(F.sum("amount").alias("amount"))
+        sums = flat_hours(keys, present).unionByName(arrived).groupBy(*keys, "epoch_hour").agg(F.sum("amount").alias("amount"))
         return nested_hours(keys, trim(sums))
 
     return merge
